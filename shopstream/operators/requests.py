@@ -25,7 +25,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     dates = F.filter(F.coalesce(params, F.expr("cast(array() as array<struct<name:string,value:string>>)")),
                      lambda p: p["name"] == F.lit("date"))
     text = F.when(F.size(dates) == 1, dates[0]["value"])
-    parsed = F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(text, "yyyy-MM-dd")
     well_formed = text.rlike(_DATE_TEXT) & parsed.isNotNull() & (F.date_format(parsed, "yyyy-MM-dd") == text)
     known = F.col("path").isin(TOTAL_PATH, HOURS_PATH)
     good_date = F.coalesce(well_formed, F.lit(False))
