@@ -104,10 +104,10 @@ def after_image_map(image: Column, null_as_empty: bool = False) -> Column:
     return F.map_from_entries(entries)
 
 
-def after_image_records(rows: DataFrame, null_as_empty: bool = False) -> DataFrame:
+def after_image_records(rows: DataFrame, null_as_empty: bool = False, id_field: str = "id") -> DataFrame:
     """``record``: the after image as a JSON object of strings (or nulls), and
-    ``order_id``: its ``id`` value."""
+    ``order_id``: its ``id_field`` value."""
     m = after_image_map(F.col("after"), null_as_empty)
     return rows.withColumn("_m", m) \
-        .withColumn("order_id", F.try_element_at(F.col("_m"), F.lit("id"))) \
+        .withColumn("order_id", F.try_element_at(F.col("_m"), F.lit(id_field))) \
         .withColumn("record", F.to_json(F.col("_m"))).drop("_m")

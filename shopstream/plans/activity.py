@@ -252,3 +252,10 @@ SELECT f.* FROM ({DAILY_FIRST_LAUNCH_SQL}) f
 WHERE NOT EXISTS (SELECT 1 FROM seen_devices s
                   WHERE s.set_key = 'dau:' || strftime(f.log_date, '%Y-%m-%d') AND s.member = f.mid)
 """
+
+STREAM_PARSE_STARTUPS_SQL = f"""
+SELECT bus_partition, bus_offset, {", ".join(launches.LAUNCH_TEXT_FIELDS)}, ts, log_date, log_hour
+FROM ({DATED_LAUNCHES_SQL}) d
+"""
+
+STREAM_DAU_COUNTS_SQL = f"SELECT log_date, count(*) AS dau FROM ({DAU_DAILY_BUILD_SQL}) b GROUP BY log_date"

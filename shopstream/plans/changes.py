@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,36 +70,38 @@ def cdc_after_image_null_as_empty(spark: SparkSession, tables_dir: str) -> DataF
         .select("message_id", "entry_index", "row_index", "record")
 
 
-def extract_order_inserts(entries_df: DataFrame, pattern: str = SUBSCRIPTION, table: str = changes.ORDER_TABLE) -> tuple[DataFrame, DataFrame]:
+def extract_order_inserts(entries_df: DataFrame, pattern: str = SUBSCRIPTION, table: str = changes.ORDER_TABLE,
+                          id_field: str = "id") -> tuple[DataFrame, DataFrame]:
     """``(records, rejected)`` of a change-entry DataFrame: order records
     ``message_id, entry_index, row_index, order_id, record`` and undecodable entries."""
     subscribed = changes.row_entries(changes.subscribe(entries_df, pattern)) \
         .where(F.col("table_name") == F.lit(table))
     decoded = changes.decode_changes(subscribed)
-    records = changes.after_image_records(changes.explode_rows(changes.order_inserts(decoded, table))) \
+    records = changes.after_image_records(changes.explode_rows(changes.order_inserts(decoded, table)),
+                                          id_field=id_field) \
         .select("message_id", "entry_index", "row_index", "order_id", "record")
     rejected = changes.rejected_entries(subscribed).select("message_id", "entry_index", "table_name", "payload")
     return records, rejected
 
 
-def write_order_outputs(records: DataFrame, rejected: DataFrame, out_root: str) -> None:
-    """Append order records to the order topic folder (one JSON record per line) and to
-    ``orders/`` with their keys; append undecodable entries to ``quarantine/``."""
-    records.select(F.col("record").alias("value"), F.lit(ORDER_TOPIC).alias("topic")) \
-        .write.mode("append").partitionBy("topic").text(f"{out_root}/topics")
+ORDERS_SCHEMA = "message_id bigint, entry_index int, row_index int, order_id string, record string"
+
+
+def write_order_outputs(spark: SparkSession, records: DataFrame, rejected: DataFrame, out_root: str) -> DataFrame:
+    """Append order records to ``orders/`` with their keys, then publish them from there
+    to the order topic folder (one JSON record per line); append undecodable entries to
+    ``quarantine/``.  Returns the stored records."""
     records.write.mode("append").parquet(f"{out_root}/orders")
+    stored = spark.read.schema(ORDERS_SCHEMA).parquet(f"{out_root}/orders")
+    stored.select(F.col("record").alias("value"), F.lit(ORDER_TOPIC).alias("topic")) \
+        .write.mode("append").partitionBy("topic").text(f"{out_root}/topics")
     rejected.write.mode("append").parquet(f"{out_root}/quarantine")
+    return stored
 
 
 def order_inserts_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out_root = session.new_run_dir(spark, "orders")
     records, rejected = extract_order_inserts(entries(spark, tables_dir))
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_order_outputs(records, rejected, out_root)
-    finally:
-        records.unpersist()
-    return spark.read.parquet(f"{out_root}/orders")
+    return write_order_outputs(spark, records, rejected, session.new_run_dir(spark, "orders"))
 
 
 # Reference SQL for DuckDB over the raw tables registered as views under their names.

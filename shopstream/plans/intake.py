@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,26 +56,34 @@ def topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.read_topic_folders(spark, root)
 
 
-def run_intake(spark: SparkSession, requests: DataFrame, out_root: str) -> DataFrame:
-    """Batch intake of ``requests`` into ``out_root``: ``archive/`` (one folder per UTC day),
-    ``topics/`` (one append-only folder per topic), ``quarantine/`` (rejects with body
-    and reason) and ``accepted/`` (request_id, topic, value).
+INTAKE_ROWS_SCHEMA = ("request_id bigint, received_ms bigint, body string, reason string, topic string, "
+                      "value string, log_date date, outcome string")
+
 
-    Requests are classified once; the classified rows are persisted (memory and disk) and
-    all four outputs are written from them, then released.  Lost cached blocks are
-    recomputed from the input, as the classification is deterministic.
+def run_intake(spark: SparkSession, requests: DataFrame, out_root: str) -> DataFrame:
+    """Batch intake of ``requests`` into ``out_root``.
+
+    Every request is classified once and written to ``requests/outcome=accepted|rejected``
+    (the rejected part is the quarantine: request_id, body and reason).  The archive
+    (``archive/log_date=<d>/``, one JSON line per log) and the topic folders
+    (``topics/topic=<t>/``) are then written from the stored accepted rows, so the logs
+    are parsed once and no large intermediate is held in executor memory.  Returns the
+    accepted rows ``request_id, topic, value``.
     """
-    classified = intake.classify_requests(requests).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ok = classified.where(F.col("reason").isNull())
-        archive.write_daily_archive(ok, f"{out_root}/archive")
-        topics.append_to_topics(ok, f"{out_root}/topics")
-        classified.where(F.col("reason").isNotNull()).select("request_id", "body", "reason") \
-            .write.mode("append").parquet(f"{out_root}/quarantine")
-        ok.select("request_id", "topic", "value").write.mode("append").parquet(f"{out_root}/accepted")
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(f"{out_root}/accepted")
+    classified = intake.classify_requests(requests)
+    outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    classified.withColumn("outcome", outcome).write.mode("append").partitionBy("outcome") \
+        .parquet(f"{out_root}/requests")
+    stored = spark.read.schema(INTAKE_ROWS_SCHEMA).parquet(f"{out_root}/requests")
+    ok = stored.where(F.col("outcome") == F.lit("accepted"))
+    archive.write_daily_archive(ok, f"{out_root}/archive")
+    topics.append_to_topics(ok, f"{out_root}/topics")
+    return ok.select("request_id", "topic", "value")
+
+
+def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
+    stored = spark.read.schema(INTAKE_ROWS_SCHEMA).parquet(f"{out_root}/requests")
+    return stored.where(F.col("outcome") == F.lit("rejected")).select("request_id", "body", "reason")
 
 
 def log_intake(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,3 +51,42 @@ def write_mock_logs(spark: SparkSession, runs: DataFrame, weights: DataFrame, ro
 def mock_log_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs, weights = _inputs(spark, tables_dir)
     return write_mock_logs(spark, runs, weights, session.new_run_dir(spark, "mock_logs") + "/logs")
+
+
+def mock_requests(logs: DataFrame) -> DataFrame:
+    """Captured requests carrying mock logs: one form body ``log=<percent-encoded JSON>``
+    per log, received at the log's own time; ids are unique per (run, seq)."""
+    ts = F.get_json_object(F.col("value"), "$.ts").cast("bigint")
+    return logs.select(
+        (F.shiftleft(F.col("run_id"), 40) + F.col("seq")).alias("request_id"),
+        ts.alias("received_ms"),
+        F.concat(F.lit("log="), F.url_encode(F.col("value"))).alias("body"))
+
+
+def accepted_as_log_records(accepted: DataFrame, partitions: int = 4) -> DataFrame:
+    """Accepted intake rows as landed topic records (the bus assigns partitions by
+    device and offsets by request)."""
+    value = F.col("value")
+    ts = F.get_json_object(value, "$.ts").cast("bigint")
+    return accepted.select(
+        "topic",
+        F.pmod(F.xxhash64(F.get_json_object(value, "$.mid")), F.lit(partitions)).cast("int").alias("bus_partition"),
+        F.col("request_id").alias("bus_offset"),
+        F.timestamp_millis(ts).alias("bus_ts"),
+        value)
+
+
+def mock_dau_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generate every requested run's logs, send them through intake, build the DAU
+    table from the startup topic with an empty seen set, and report ``log_date, dau``
+    over all runs."""
+    from shopstream.plans import activity, intake
+
+    runs, weights = _inputs(spark, tables_dir)
+    run = session.new_run_dir(spark, "mock_dau")
+    logs = write_mock_logs(spark, runs, weights, f"{run}/logs")
+    accepted = intake.run_intake(spark, mock_requests(logs), f"{run}/intake")
+    records = accepted_as_log_records(accepted)
+    dau = activity.build_daily_dau(spark, records, f"{run}/seen", f"{run}/dau", f"{run}/rejects")
+    from shopstream.operators import reports
+    return reports.dau_total_all_dates(dau)
