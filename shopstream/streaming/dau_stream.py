@@ -14,8 +14,8 @@ Per micro-batch ``n``:
    and refresh the daily totals of the dates the batch touched.
 
 Every write replaces only batch ``n``'s partitions and reads only batches ``< n``, so a
-replayed batch after a failure or restart produces the same files again.  Counts are
-collected with ``observe`` during the DAU write itself, without extra jobs.
+replayed batch after a failure or restart produces the same files again.  Counts come
+from the cached batch and from the partition just written.
 
 ``start_literal_stream`` is the older in-batch form kept for comparison: it filters by
 the set of one clock day, keeps the earliest launch per device regardless of date, and
@@ -27,7 +27,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -100,24 +100,22 @@ def first_launch_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lay
         valid = launches.with_date_hour(classified.where(F.col("reason").isNull()).drop("reason"), tz)
         days = _batch_days(valid)
         seen = _seen_before(spark, layout, [f"dau:{d.isoformat()}" for d in days], batch_id)
-        parsed_obs, unseen_obs, kept_obs = Observation("parsed"), Observation("unseen"), Observation("kept")
-        observed = valid.observe(parsed_obs, F.count(F.lit(1)).alias("n"))
-        unseen = dedup.unseen_by_log_date(observed, seen).observe(unseen_obs, F.count(F.lit(1)).alias("n"))
-        kept = dedup.daily_first_launch(unseen).observe(kept_obs, F.count(F.lit(1)).alias("n"))
+        unseen = dedup.unseen_by_log_date(valid, seen)
+        kept = dedup.daily_first_launch(unseen)
         common.write_batch(kept.select(*[c for c in dedup.DAU_COLUMNS if c != "log_date"], "log_date"),
                            layout.dau, batch_id, ["log_date"])
-        counts = {name: (obs.get or {}).get("n", 0)
-                  for name, obs in (("parsed", parsed_obs), ("unseen", unseen_obs), ("kept", kept_obs))}
+        parsed_n, unseen_n = valid.count(), unseen.count()
     finally:
         classified.unpersist()
 
-    written = spark.read.schema(dautable.DAU_STREAM_TABLE_SCHEMA).parquet(layout.dau) \
-        .where(F.col("log_date").isin(days) & (F.col("batch_id") == F.lit(batch_id))) if days else None
-    if written is not None:
+    kept_n = 0
+    if days and path_exists(spark, layout.dau):
+        written = spark.read.schema(dautable.DAU_STREAM_TABLE_SCHEMA).parquet(layout.dau) \
+            .where(F.col("log_date").isin(days) & (F.col("batch_id") == F.lit(batch_id)))
         common.write_batch(seenset.first_launch_pairs(written).select("member", "set_key"),
                            layout.seen, batch_id, ["set_key"])
-    stats = spark.createDataFrame([(counts["parsed"], counts["unseen"], counts["kept"])],
-                                  "parsed bigint, unseen bigint, kept bigint")
+        kept_n = written.count()
+    stats = spark.createDataFrame([(parsed_n, unseen_n, kept_n)], "parsed bigint, unseen bigint, kept bigint")
     common.write_batch(stats.coalesce(1), layout.counts, batch_id)
     if with_totals:
         refresh_totals(spark, layout, days, batch_id)
