@@ -8,7 +8,7 @@ with its JSON type.  Repeated keys keep their last value (see ``session.configur
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON whitespace around a document.
@@ -62,3 +62,15 @@ def array_field(obj: Column, field: str) -> Column:
 def object_entries(obj: Column) -> Column:
     """A JSON object as ``map<string, variant>``; values keep their JSON types."""
     return obj.cast("map<string,variant>")
+
+
+def with_parsed_object(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+    """``df`` plus ``out_col``, the VARIANT of ``text_col`` (see ``parse_object``),
+    parsed exactly once per row.
+
+    The parse goes through a one-element generator.  Filters on fields read from the
+    result (such as "is this a valid launch") then stay above it instead of being pushed
+    below it with the parse copied into the filter - which would parse every value twice
+    and, below a repartition, in the scan's tasks only.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse_object(F.col(text_col)).alias(out_col)))))

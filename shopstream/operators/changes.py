@@ -47,8 +47,7 @@ def row_entries(entries: DataFrame) -> DataFrame:
 
 
 def _decode(entries: DataFrame) -> DataFrame:
-    obj = J.parse_object(F.col("payload"))
-    with_obj = entries.withColumn("_obj", obj)
+    with_obj = J.with_parsed_object(entries, "payload", "_obj")
     o = F.col("_obj")
     rows = J.array_field(o, "rows")
     ok = o.isNotNull() & J.is_string(o, "op") & rows.isNotNull()

@@ -44,7 +44,7 @@ def classify_requests(requests: DataFrame) -> DataFrame:
     raw = forms.first_param_raw(F.col("body"), LOG_PARAM)
     step = requests.select("request_id", "received_ms", "body", raw.alias("_raw"))
     step = step.withColumn("_log", forms.percent_decode(F.col("_raw")))
-    step = step.withColumn("_obj", J.parse_object(F.col("_log")))
+    step = J.with_parsed_object(step, "_log", "_obj")
     reason = (F.when(F.col("_raw").isNull(), F.lit("no_log"))
               .when(F.col("_log").isNull(), F.lit("bad_encoding"))
               .when(F.col("_obj").isNull(), F.lit("bad_json")))

@@ -35,8 +35,7 @@ def classify_startup_records(records: DataFrame) -> DataFrame:
 
     Keeps the record's own columns (topic, bus_partition, bus_offset, bus_ts, value).
     """
-    obj = J.parse_object(F.col("value"))
-    parsed = records.where(F.col("topic") == STARTUP_TOPIC).withColumn(_PARSED, obj)
+    parsed = J.with_parsed_object(records.where(F.col("topic") == STARTUP_TOPIC), "value", _PARSED)
     o = F.col(_PARSED)
     return parsed.select(
         *[F.col(c) for c in records.columns],
@@ -80,8 +79,7 @@ def parse_event_logs(records: DataFrame) -> DataFrame:
     Values without ``type`` or with another type (``Startup``, ``crash``) are kept.
     Page and item ids must be JSON integers; a quoted number gives null.
     """
-    parsed = records.where(F.col("topic") == EVENT_TOPIC) \
-        .withColumn(_PARSED, J.parse_object(F.col("value"))) \
+    parsed = J.with_parsed_object(records.where(F.col("topic") == EVENT_TOPIC), "value", _PARSED) \
         .where(F.col(_PARSED).isNotNull())
     o = F.col(_PARSED)
     return parsed.select(

@@ -25,6 +25,22 @@ SCHEMAS = {
 }
 
 
+# Tables whose rows carry JSON or form text to parse: parsing dominates their cost.
+TEXT_TABLES = ("log_records", "captured_requests", "change_messages")
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's task slots when the scan yields fewer partitions.
+
+    A large table already arrives in many splits and is returned unchanged; a table
+    stored as a few large row groups would otherwise be parsed by a few tasks.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -34,4 +50,5 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    return spread_for_parsing(df) if name in TEXT_TABLES else df
