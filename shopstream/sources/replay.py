@@ -1,44 +1,33 @@
 """Replaying a stored table as a file stream.
 
-A landed table is split into ordered chunks, each written as one file in its own
-sequential write, so a file-stream reader with ``maxFilesPerTrigger=1`` sees the rows in
-order, one chunk per micro-batch.  Chunk bounds are approximate quantiles of the order
-column, computed by Spark; only the bounds reach the driver.
+A landed table is written once, range-partitioned on an order column into ``chunks``
+files, each sorted.  The files' modification times are then set in chunk order, so a
+file-stream reader with ``maxFilesPerTrigger=1`` sees the rows in order, one chunk per
+micro-batch.  Range bounds come from Spark's sampling; no rows pass through the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
+import time
 
-def chunk_bounds(df: DataFrame, order_col: str, chunks: int) -> list:
-    """``chunks - 1`` increasing cut points of ``order_col`` (approximate quantiles)."""
-    if chunks <= 1:
-        return []
-    probs = [i / chunks for i in range(1, chunks)]
-    cuts = df.agg(F.percentile_approx(F.col(order_col), probs, 10_000).alias("q")).first()["q"]
-    return sorted(set(c for c in (cuts or []) if c is not None))
+from pyspark.sql import DataFrame
 
 
 def stage_as_files(df: DataFrame, order_col: str, root: str, chunks: int, fmt: str = "parquet") -> int:
-    """Write ``df`` to ``root`` as ordered single-file chunks; returns the chunk count.
+    """Write ``df`` to ``root`` as ordered chunk files; returns the number of files.
 
-    Rows with a null ``order_col`` go into the first chunk.
+    Rows with a null ``order_col`` sort first.
     """
-    cuts = chunk_bounds(df, order_col, chunks)
-    edges = [None, *cuts, None]
-    written = 0
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        c = F.col(order_col)
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (c >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (c < F.lit(hi))
-        if lo is None:
-            cond = cond | c.isNull()
-        part = df.where(cond).repartition(1).sortWithinPartitions(order_col)
-        part.write.mode("append").format(fmt).save(root)
-        written += 1
-    return written
+    df.repartitionByRange(chunks, order_col).sortWithinPartitions(order_col) \
+        .write.format(fmt).save(root)
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = sorted(str(s.getPath().toString()) for s in fs.listStatus(path)
+                   if s.getPath().getName().startswith("part-"))
+    now = int(time.time() * 1000)
+    for i, name in enumerate(parts):
+        stamp = now - (len(parts) - i) * 1000
+        fs.setTimes(jvm.org.apache.hadoop.fs.Path(name), stamp, stamp)
+    return len(parts)

@@ -14,8 +14,7 @@ Per micro-batch ``n``:
    and refresh the daily totals of the dates the batch touched.
 
 Every write replaces only batch ``n``'s partitions and reads only batches ``< n``, so a
-replayed batch after a failure or restart produces the same files again.  Counts come
-from the cached batch and from the partition just written.
+replayed batch after a failure or restart produces the same files again.
 
 ``start_literal_stream`` is the older in-batch form kept for comparison: it filters by
 the set of one clock day, keeps the earliest launch per device regardless of date, and
@@ -36,6 +35,7 @@ from shopstream.functions import timefn
 from shopstream.operators import dedup, launches, reports
 from shopstream.sources import dautable, seenset
 from shopstream.sources.fs import path_exists
+from shopstream.sources.tables import spread_for_parsing
 from shopstream.streaming import common
 
 SEEN_STREAM_SCHEMA = "member string, set_key string, batch_id bigint"
@@ -89,47 +89,60 @@ def refresh_totals(spark: SparkSession, layout: DauStreamLayout, days: list[_dt.
         .option("partitionOverwriteMode", "dynamic").partitionBy("log_date").parquet(layout.totals)
 
 
+def stage_counts(parsed: DataFrame, unseen: DataFrame, kept: DataFrame) -> DataFrame:
+    """One row ``parsed, unseen, kept``: the three row counts in a single aggregate."""
+    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    tagged = parsed.select(one.alias("parsed"), zero.alias("unseen"), zero.alias("kept")) \
+        .unionByName(unseen.select(zero.alias("parsed"), one.alias("unseen"), zero.alias("kept"))) \
+        .unionByName(kept.select(zero.alias("parsed"), zero.alias("unseen"), one.alias("kept")))
+    return tagged.agg(*[F.coalesce(F.sum(c), zero).alias(c) for c in ("parsed", "unseen", "kept")])
+
+
 def first_launch_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: DauStreamLayout,
                        tz: str = "UTC", with_totals: bool = True) -> None:
-    """Process one micro-batch of topic records (see the module docstring)."""
-    classified = launches.classify_startup_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    """Process one micro-batch of topic records (see the module docstring).
+
+    The parsed batch, its unseen launches and its kept rows are cached for the length of
+    the batch, so the counts and the seen-set write read them instead of recomputing.
+    """
+    cached: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        cached.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return cached[-1]
+
     try:
+        classified = keep(launches.classify_startup_records(spread_for_parsing(batch)))
         common.write_batch(classified.where(F.col("reason").isNotNull())
                            .select("bus_partition", "bus_offset", "value", "reason"),
                            layout.quarantine, batch_id)
         valid = launches.with_date_hour(classified.where(F.col("reason").isNull()).drop("reason"), tz)
         days = _batch_days(valid)
         seen = _seen_before(spark, layout, [f"dau:{d.isoformat()}" for d in days], batch_id)
-        unseen = dedup.unseen_by_log_date(valid, seen)
-        kept = dedup.daily_first_launch(unseen)
+        unseen = keep(dedup.unseen_by_log_date(valid, seen))
+        kept = keep(dedup.daily_first_launch(unseen))
         common.write_batch(kept.select(*[c for c in dedup.DAU_COLUMNS if c != "log_date"], "log_date"),
                            layout.dau, batch_id, ["log_date"])
-        parsed_n, unseen_n = valid.count(), unseen.count()
-    finally:
-        classified.unpersist()
-
-    kept_n = 0
-    if days and path_exists(spark, layout.dau):
-        written = spark.read.schema(dautable.DAU_STREAM_TABLE_SCHEMA).parquet(layout.dau) \
-            .where(F.col("log_date").isin(days) & (F.col("batch_id") == F.lit(batch_id)))
-        common.write_batch(seenset.first_launch_pairs(written).select("member", "set_key"),
+        common.write_batch(seenset.first_launch_pairs(kept).select("member", "set_key"),
                            layout.seen, batch_id, ["set_key"])
-        kept_n = written.count()
-    stats = spark.createDataFrame([(parsed_n, unseen_n, kept_n)], "parsed bigint, unseen bigint, kept bigint")
-    common.write_batch(stats.coalesce(1), layout.counts, batch_id)
+        common.write_batch(stage_counts(valid, unseen, kept), layout.counts, batch_id)
+    finally:
+        for df in cached:
+            df.unpersist()
     if with_totals:
         refresh_totals(spark, layout, days, batch_id)
 
 
 def start_first_launch_stream(spark: SparkSession, records: DataFrame, seen_pairs: DataFrame, root: str,
-                              trigger: dict | None = None, tz: str = "UTC") -> StreamingQuery:
-    """Start the streaming DAU build over a stream of topic records."""
+                              trigger: dict | None = None, tz: str = "UTC", with_totals: bool = True) -> StreamingQuery:
+    """Start the streaming DAU build over a stream of topic records; ``with_totals``
+    keeps the per-date totals table up to date after each batch."""
     session.configure(spark)
     layout = DauStreamLayout(root)
     import_seen_set(spark, seen_pairs, layout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first_launch_batch(spark, batch, batch_id, layout, tz)
+        first_launch_batch(spark, batch, batch_id, layout, tz, with_totals)
 
     return common.start(records, handle, layout.checkpoint, trigger)
 
@@ -159,7 +172,7 @@ def literal_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout:
     ``clock`` ``bus_ts`` takes the clock day as the UTC date of the batch's latest bus
     time, so a replay sees the days the live run saw; ``now`` uses the current date.
     """
-    valid = launches.valid_launches(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = launches.valid_launches(spread_for_parsing(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if clock == "now":
             as_of = _dt.datetime.now(_dt.timezone.utc).date()

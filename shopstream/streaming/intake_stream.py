@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream import session
 from shopstream.operators import intake
+from shopstream.sources.tables import spread_for_parsing
 from shopstream.streaming import common
 
 ACCEPTED_SCHEMA = "request_id bigint, topic string, value string, batch_id bigint"
@@ -21,7 +22,7 @@ def start_intake_stream(spark: SparkSession, requests: DataFrame, out_root: str,
     session.configure(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = intake.classify_requests(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = intake.classify_requests(spread_for_parsing(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             ok = classified.where(F.col("reason").isNull())
             common.write_batch(ok.select("value", "log_date"), f"{out_root}/archive", batch_id, ["log_date"], "text")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream import session
 from shopstream.operators import changes
 from shopstream.plans.changes import ORDER_TOPIC, SUBSCRIPTION, extract_order_inserts
+from shopstream.sources.tables import spread_for_parsing
 from shopstream.streaming import common
 
 ORDERS_SCHEMA = ("message_id bigint, entry_index int, row_index int, order_id string, record string, "
@@ -23,7 +24,7 @@ def start_orders_stream(spark: SparkSession, messages: DataFrame, out_root: str,
     session.configure(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records, rejected = extract_order_inserts(changes.change_entries(batch), pattern)
+        records, rejected = extract_order_inserts(changes.change_entries(spread_for_parsing(batch)), pattern)
         records = records.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             common.write_batch(records.select(F.col("record").alias("value"), F.lit(ORDER_TOPIC).alias("topic")),

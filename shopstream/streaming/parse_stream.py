@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream import session
 from shopstream.operators import launches
-from shopstream.sources.tables import LOG_RECORDS_SCHEMA
+from shopstream.sources.tables import LOG_RECORDS_SCHEMA, spread_for_parsing
 from shopstream.streaming import common
 
 LAUNCH_OUTPUT = ("bus_partition", "bus_offset", *launches.LAUNCH_TEXT_FIELDS, "ts", "log_date", "log_hour")
@@ -26,7 +26,7 @@ def start_parse_stream(spark: SparkSession, records: DataFrame, out_root: str,
     session.configure(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = launches.classify_startup_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = launches.classify_startup_records(spread_for_parsing(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = launches.with_date_hour(classified.where(F.col("reason").isNull()), tz)
             common.write_batch(valid.select(*LAUNCH_OUTPUT), f"{out_root}/launches", batch_id, ["log_date"])
