@@ -89,15 +89,6 @@ def refresh_totals(spark: SparkSession, layout: DauStreamLayout, days: list[_dt.
         .option("partitionOverwriteMode", "dynamic").partitionBy("log_date").parquet(layout.totals)
 
 
-def stage_counts(parsed: DataFrame, unseen: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row ``parsed, unseen, kept``: the three row counts in a single aggregate."""
-    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    tagged = parsed.select(one.alias("parsed"), zero.alias("unseen"), zero.alias("kept")) \
-        .unionByName(unseen.select(zero.alias("parsed"), one.alias("unseen"), zero.alias("kept"))) \
-        .unionByName(kept.select(zero.alias("parsed"), zero.alias("unseen"), one.alias("kept")))
-    return tagged.agg(*[F.coalesce(F.sum(c), zero).alias(c) for c in ("parsed", "unseen", "kept")])
-
-
 def first_launch_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: DauStreamLayout,
                        tz: str = "UTC", with_totals: bool = True) -> None:
     """Process one micro-batch of topic records (see the module docstring).
@@ -123,9 +114,12 @@ def first_launch_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lay
         kept = keep(dedup.daily_first_launch(unseen))
         common.write_batch(kept.select(*[c for c in dedup.DAU_COLUMNS if c != "log_date"], "log_date"),
                            layout.dau, batch_id, ["log_date"])
+        counts = (valid.count(), unseen.count(), kept.count())
+        # Last: writing the seen-set path makes Spark re-cache every plan that reads it.
         common.write_batch(seenset.first_launch_pairs(kept).select("member", "set_key"),
                            layout.seen, batch_id, ["set_key"])
-        common.write_batch(stage_counts(valid, unseen, kept), layout.counts, batch_id)
+        stats = spark.createDataFrame([counts], "parsed bigint, unseen bigint, kept bigint")
+        common.write_batch(stats.coalesce(1), layout.counts, batch_id)
     finally:
         for df in cached:
             df.unpersist()
