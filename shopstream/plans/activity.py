@@ -104,35 +104,50 @@ def dau_table_scan(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY)
     return dautable.read_dau_table(spark, root, day)
 
 
+PARSED_LAUNCHES_SCHEMA = ("topic string, bus_partition int, bus_offset bigint, bus_ts timestamp, value string, "
+                          "type string, mid string, uid string, appid string, area string, os string, ch string, "
+                          "vs string, ts bigint, reason string, outcome string")
+
+
 def build_daily_dau(spark: SparkSession, records: DataFrame, seen_root: str, dau_root: str,
                     rejects_root: str, tz: str = "UTC") -> DataFrame:
     """The batch DAU build over ``records``.
 
-    Parses launches (invalid ones are written to ``rejects_root`` with a reason), keeps
-    each device's first launch per day, drops keys already in the seen set at
-    ``seen_root``, writes the rest to the DAU table at ``dau_root`` (dynamic partition
-    overwrite per day) and adds their keys to the seen set.  Keys first launched by an
-    earlier run of the same input are found in the DAU table itself, so a rerun rewrites
-    the same rows and leaves both tables unchanged.
+    1. Parse the startup records once into a staged, columnar table of typed launches
+       (``outcome=valid``) and rejects with their reason (``outcome=rejected``, raw value
+       kept); copy the rejects to ``rejects_root`` (dynamic overwrite per bus partition).
+    2. Keep each device's first launch per day and drop keys already in the seen set at
+       ``seen_root``, reading only the sets of the days present.
+    3. Write the kept rows to the DAU table at ``dau_root`` (dynamic overwrite per day)
+       and add their keys to the seen set.
+
+    Keys that an earlier run of the same input wrote to the DAU table are not treated as
+    seen, so a rerun rewrites the same rows and leaves both tables unchanged.
     """
+    stage = session.new_run_dir(spark, "dau_build_stage")
     classified = launches.classify_startup_records(records)
-    classified.where(F.col("reason").isNotNull()).select("bus_offset", "value", "reason", "bus_partition") \
+    outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+    classified.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))) \
+        .withColumn("outcome", outcome).write.partitionBy("outcome").parquet(f"{stage}/launches")
+    parsed = spark.read.schema(PARSED_LAUNCHES_SCHEMA).parquet(f"{stage}/launches")
+    parsed.where(F.col("outcome") == F.lit("rejected")) \
+        .select("bus_offset", "value", "reason", "bus_partition") \
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("bus_partition").parquet(rejects_root)
-    valid = launches.with_date_hour(classified.where(F.col("reason").isNull()).drop("reason"), tz)
+
+    valid = launches.with_date_hour(parsed.where(F.col("outcome") == F.lit("valid")), tz)
     first = dedup.daily_first_launch(valid)
-    seen = seenset.read_seen_set(spark, seen_root)
-    already_written = seenset.first_launch_pairs(dautable.read_dau_table(spark, dau_root)) \
-        if seenset.path_exists(spark, dau_root) else None
-    if already_written is not None:
-        seen = seen.join(already_written, ["set_key", "member"], "left_anti")
-    kept = dedup.unseen_by_log_date(first, seen)
-    # Cut lineage: the kept rows are written once, then the seen set is derived from them.
-    stage = session.new_run_dir(spark, "dau_build_stage")
-    kept.write.parquet(stage)
-    staged = spark.read.parquet(stage)
-    dautable.write_dau_table(staged, dau_root)
-    seenset.add_to_seen_set(spark, seenset.first_launch_pairs(staged), seen_root)
+    days = [r[0] for r in valid.select("log_date").distinct().collect()]
+    seen = seenset.read_sets(spark, seen_root, [f"dau:{d.isoformat()}" for d in days])
+    if seenset.path_exists(spark, dau_root) and days:
+        written = dautable.read_dau_table(spark, dau_root).where(F.col("log_date").isin(days))
+        seen = seen.join(seenset.first_launch_pairs(written), ["set_key", "member"], "left_anti")
+    # The kept rows are written once before the DAU table is rewritten: the plan that
+    # finds them reads the DAU table itself.
+    dedup.unseen_by_log_date(first, seen).write.parquet(f"{stage}/kept")
+    kept = spark.read.parquet(f"{stage}/kept")
+    dautable.write_dau_table(kept, dau_root)
+    seenset.add_to_seen_set(spark, seenset.first_launch_pairs(kept), seen_root)
     return dautable.read_dau_table(spark, dau_root)
 
 
