@@ -12,6 +12,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream import session
+
 DEFAULT_TOTAL_NAME = "daily active devices"
 TOTAL_ID = "dau"
 _EMPTY_HOUR_MAP = "cast(map() as map<string,bigint>)"
@@ -95,8 +97,9 @@ def dau_hours_vs_yesterday_all_dates(dau: DataFrame) -> DataFrame:
 
     Each (date, hour) count is emitted twice - as ``today`` of its own date and as
     ``yesterday`` of the next date - and summed per (report_date, hour); no self-join.
+    The counts (at most 24 rows per date) are computed once and checkpointed.
     """
-    counts = dau_by_date_hour(dau)
+    counts = session.materialize(dau_by_date_hour(dau))
     own = counts.select(F.col("log_date").alias("report_date"), "log_hour",
                         F.col("dau").alias("today"), F.lit(None).cast("bigint").alias("yesterday"))
     nxt = counts.select(F.date_add(F.col("log_date"), 1).alias("report_date"), "log_hour",

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream import session
 from shopstream.functions import forms
 from shopstream.operators import reports
 
@@ -36,22 +37,39 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         error.alias("error"))
 
 
+def per_report_date(dau: DataFrame) -> DataFrame:
+    """``report_date, total, today, yesterday``: for every date with first launches on
+    it or on the day before, its total and the two hour maps.
+
+    Each per-date row is emitted as "today" of its date and "yesterday" of the next
+    date, then combined by date; the per-date table is computed once and checkpointed.
+    """
+    per_day = session.materialize(reports.daily_hour_maps(dau))
+    no_map = F.lit(None).cast("map<string,bigint>")
+    as_today = per_day.select(F.col("log_date").alias("report_date"), F.col("dau").alias("total"),
+                              F.col("hours").alias("today"), no_map.alias("yesterday"))
+    as_yesterday = per_day.select(F.date_add(F.col("log_date"), 1).alias("report_date"),
+                                  F.lit(None).cast("bigint").alias("total"), no_map.alias("today"),
+                                  F.col("hours").alias("yesterday"))
+    return as_today.unionByName(as_yesterday).groupBy("report_date").agg(
+        F.max("total").alias("total"),
+        F.first("today", ignorenulls=True).alias("today"),
+        F.first("yesterday", ignorenulls=True).alias("yesterday"))
+
+
 def answer_requests(validated: DataFrame, dau: DataFrame, name: str = reports.DEFAULT_TOTAL_NAME) -> DataFrame:
     """``request_id, report_date, error, response`` with the JSON answer of each valid
     request; ``response`` is null on error.
 
-    Requests join a per-date table of (total, hour map) twice: on the date and on the day
-    before.  That table has one row per date, so adaptive execution broadcasts it.
+    Requests join a table with one row per date (so adaptive execution broadcasts it)
+    once, on the report date.
     """
-    per_day = reports.daily_hour_maps(dau)
-    today = per_day.select(F.col("log_date").alias("_d"), F.col("dau").alias("_total"), F.col("hours").alias("_today"))
-    before = per_day.select(F.date_add(F.col("log_date"), 1).alias("_d1"), F.col("hours").alias("_yesterday"))
-    joined = validated.join(today, validated["report_date"] == today["_d"], "left") \
-                      .join(before, validated["report_date"] == before["_d1"], "left")
+    dates = per_report_date(dau).withColumnRenamed("report_date", "_d")
+    joined = validated.join(dates, validated["report_date"] == dates["_d"], "left")
     empty = F.expr("cast(map() as map<string,bigint>)")
-    total = reports.total_report_json(F.coalesce(F.col("_total"), F.lit(0)), name)
-    hours = F.to_json(F.struct(F.coalesce(F.col("_today"), empty).alias("today"),
-                               F.coalesce(F.col("_yesterday"), empty).alias("yesterday")))
+    total = reports.total_report_json(F.coalesce(F.col("total"), F.lit(0)), name)
+    hours = F.to_json(F.struct(F.coalesce(F.col("today"), empty).alias("today"),
+                               F.coalesce(F.col("yesterday"), empty).alias("yesterday")))
     response = (F.when(F.col("error").isNotNull(), F.lit(None).cast("string"))
                 .when(F.col("path") == F.lit(TOTAL_PATH), total)
                 .otherwise(hours))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # JSON logs follow "last key wins" for repeated keys; Spark's VARIANT parser rejects
 # duplicates unless this is set.  The value is fixed into a plan when it is analysed.
@@ -45,3 +45,11 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/shopstream/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared
+    folder.  For small results that several later branches read (per-date tables), so
+    that the work behind them runs once and survives the loss of an executor."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
