@@ -158,7 +158,7 @@ def dau_daily_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_daily_dau(spark, log_records(spark, tables_dir), seen_root, run + "/dau", run + "/rejects")
 
 
-# Reference SQL for DuckDB over the raw tables registered as views under their names.
+# DuckDB SQL stating the same results, over the raw tables registered as views; the tests compare against it.
 
 def _text(field: str) -> str:
     return f"CASE WHEN json_type(j, '$.{field}') = 'VARCHAR' THEN json_extract_string(j, '$.{field}') END"

@@ -104,7 +104,7 @@ def order_inserts_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_order_outputs(spark, records, rejected, session.new_run_dir(spark, "orders"))
 
 
-# Reference SQL for DuckDB over the raw tables registered as views under their names.
+# DuckDB SQL stating the same results, over the raw tables registered as views; the tests compare against it.
 
 ENTRIES_SQL = """
 SELECT message_id, CAST(i - 1 AS INTEGER) AS entry_index,

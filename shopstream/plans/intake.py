@@ -90,7 +90,7 @@ def log_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_intake(spark, captured_requests(spark, tables_dir), session.new_run_dir(spark, "intake"))
 
 
-# Reference SQL for DuckDB over the raw tables registered as views under their names.
+# DuckDB SQL stating the same results, over the raw tables registered as views; the tests compare against it.
 
 FORM_LOGS_SQL = """
 WITH p AS (

@@ -59,7 +59,7 @@ def report_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.answer_requests(validated, first_launches(spark, tables_dir))
 
 
-# Reference SQL for DuckDB over the raw tables registered as views under their names.
+# DuckDB SQL stating the same results, over the raw tables registered as views; the tests compare against it.
 
 DAU_TOTAL_SQL = f"SELECT count(*) AS dau FROM ({DAILY_FIRST_LAUNCH_SQL}) f WHERE log_date = DATE '{REPORT_DAY}'"
 

@@ -1,4 +1,4 @@
-"""Jobs against their DuckDB reference SQL over the small and the odd tables."""
+"""Jobs against DuckDB SQL stating the same results, over the small and the odd tables."""
 
 import pytest
 
@@ -27,7 +27,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_dir, scale, name):
+def test_job_matches_duckdb_sql(spark, data_dir, scale, name):
     module = CASES[name]
     tables = f"{data_dir}/{scale}"
     got = getattr(module, name)(spark, tables).toPandas()
