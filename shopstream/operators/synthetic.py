@@ -5,10 +5,11 @@ device and user ids and weighted dimensions; it is followed by a geometric numbe
 events.  Every random value is a hash of (run's random key, a salt naming the draw, the
 row's ids), so a run gives identical rows at any partitioning and after any retry.
 
-Weighted choices read per-group cumulative bands from the option-weight table through a
-scalar subquery: the bands are aggregated by Spark into one small array per group and
-inlined into the plan, so a draw is a short array scan inside the JVM - no join, no
-shuffle.  The number of options per group is checked against ``MAX_OPTIONS``.
+Weighted choices read the option-weight table through one scalar subquery: Spark turns
+each group into a slot array in which every option appears ``weight`` times, and the
+arrays are inlined into the plan.  A draw picks a uniform slot with ``element_at`` - exact
+weight / total probabilities, no join, no shuffle, no per-row lambda.  A group's total
+weight is checked against ``MAX_SLOTS``.
 
 Row generation fans out in two steps: runs are cut into chunks of ``CHUNK_ROWS`` ids,
 the chunks are spread over the cluster, and each task expands its own chunks.  Running
@@ -26,7 +27,7 @@ from shopstream.functions import draws, timefn
 
 CHUNK_ROWS = 50_000
 BLOCK_ROWS = 65_536
-MAX_OPTIONS = 10_000
+MAX_SLOTS = 100_000
 MID_RANGE = (1, 100)
 UID_RANGE = (1, 100)
 PAGE_RANGE = (1, 50)
@@ -36,64 +37,52 @@ IOS_CHANNEL = "appstore"
 QUIT_GROUP = "quit"
 QUIT_OPTION = "true"
 
-_BAND = "array<struct<hi:double,option:string>>"
 
 
-def option_bands(weights: DataFrame) -> DataFrame:
-    """``group_name, option_value, lo, hi``: each option's share of its group as a
-    half-open band of [0, 1).  Repeated (group, option) rows are copies and count once."""
-    w = weights.groupBy("group_name", "option_value").agg(F.max("weight").cast("double").alias("weight"))
-    upto = Window.partitionBy("group_name").orderBy("option_value") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy("group_name")
-    cum = F.sum("weight").over(upto)
-    tot = F.sum("weight").over(total)
-    return w.select("group_name", "option_value",
-                    ((cum - F.col("weight")) / tot).alias("lo"), (cum / tot).alias("hi"))
+SLOTS = "_slots"
+QUIT_SHARE = "_quit_share"
 
 
-def group_bands(bands: DataFrame, group: str) -> Column:
-    """Scalar subquery: the bands of ``group`` as a sorted ``array<struct<hi, option>>``."""
-    arr = bands.where(F.col("group_name") == F.lit(group)) \
-        .agg(F.array_sort(F.collect_list(F.struct(F.col("hi"), F.col("option_value").alias("option")))).alias("b")) \
-        .select(F.when(F.size("b") > F.lit(MAX_OPTIONS),
-                       F.raise_error(F.lit(f"option group {group} has more than {MAX_OPTIONS} options")))
-                .otherwise(F.col("b")).cast(_BAND).alias("b"))
-    return arr.scalar()
+def option_table(weights: DataFrame) -> Column:
+    """Scalar subquery: ``struct<slots: map<group, array<option>>, quit: double>``.
 
-
-def pick(band_array: Column, u: Column) -> Column:
-    """Option whose band holds ``u`` in [0, 1); the last option absorbs rounding at 1."""
-    hit = F.filter(band_array, lambda b: b["hi"] > u)
-    return F.coalesce(F.try_element_at(hit, F.lit(1)), F.try_element_at(band_array, F.lit(-1)))["option"]
-
-
-def band_col(group: str) -> str:
-    return f"_bands_{group}"
-
-
-def with_bands(df: DataFrame, bands: DataFrame, *groups: str) -> DataFrame:
-    """Attach each group's band array as a column (a scalar subquery, evaluated once)."""
-    for g in groups:
-        df = df.withColumn(band_col(g), group_bands(bands, g))
-    return df
-
-
-def drop_bands(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith("_bands_")])
+    ``slots[g]`` lists each option of group ``g`` ``weight`` times (options sorted);
+    ``quit`` is the weight share of ``true`` in the quit group (0 when absent).
+    """
+    w = weights.groupBy("group_name", "option_value").agg(F.max("weight").alias("weight"))
+    per_group = w.groupBy("group_name").agg(
+        F.sum("weight").alias("total"),
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("option_value", "weight"))),
+                              lambda o: F.array_repeat(o["option_value"], o["weight"]))).alias("slots"),
+        F.max(F.when(F.col("option_value") == F.lit(QUIT_OPTION), F.col("weight"))).alias("quit_weight"))
+    checked = per_group.select(
+        "group_name",
+        F.when(F.col("total") > F.lit(MAX_SLOTS),
+               F.raise_error(F.concat(F.lit("total weight above the slot limit in group "), F.col("group_name"))))
+        .otherwise(F.col("slots")).alias("slots"),
+        F.when(F.col("group_name") == F.lit(QUIT_GROUP), F.col("quit_weight") / F.col("total")).alias("quit"))
+    table = checked.agg(F.struct(
+        F.map_from_entries(F.collect_list(F.struct("group_name", F.col("slots").cast("array<string>")))).alias("slots"),
+        F.coalesce(F.max("quit"), F.lit(0.0)).alias("quit")).alias("t"))
+    return table.scalar()
+
+
+def with_options(df: DataFrame, weights: DataFrame) -> DataFrame:
+    """Attach the option table's slot map and quit share as columns (evaluated once)."""
+    t = option_table(weights)
+    return df.withColumn(SLOTS, t["slots"]).withColumn(QUIT_SHARE, t["quit"])
+
+
+def drop_options(df: DataFrame) -> DataFrame:
+    return df.drop(SLOTS, QUIT_SHARE)
 
 
 def weighted(group: str, seed: Column, *ids: Column) -> Column:
-    """A draw from ``group`` (bands attached by ``with_bands``), with probability
+    """A draw from ``group`` (options attached by ``with_options``), with probability
     weight / total weight."""
-    return pick(F.col(band_col(group)), draws.uniform_unit(seed, group, *ids))
-
-
-def quit_probability(bands: DataFrame) -> Column:
-    """Scalar subquery: share of the ``true`` option of the quit group (0 when absent)."""
-    share = bands.where((F.col("group_name") == F.lit(QUIT_GROUP)) & (F.col("option_value") == F.lit(QUIT_OPTION))) \
-        .agg(F.coalesce(F.max(F.col("hi") - F.col("lo")), F.lit(0.0)).alias("q"))
-    return share.scalar()
+    slots = F.try_element_at(F.col(SLOTS), F.lit(group))
+    idx = draws.uniform_int(seed, group, F.lit(0), F.size(slots) - F.lit(1), *ids)
+    return F.try_element_at(slots, (idx + F.lit(1)).cast("int"))
 
 
 def expand_ids(spark: SparkSession, runs: DataFrame, count_col: str, id_col: str = "seq") -> DataFrame:
@@ -145,9 +134,8 @@ def _seed() -> Column:
 
 def generate_startup_logs(spark: SparkSession, runs: DataFrame, weights: DataFrame) -> DataFrame:
     """``run_id, seq, type, mid, uid, appid, area, os, ch, vs`` for every requested launch."""
-    bands = option_bands(weights)
     ids = (F.col("run_id"), F.col("seq"))
-    base = with_bands(expand_ids(spark, runs, "startup_num"), bands, "os", "area", "ch", "vs")
+    base = with_options(expand_ids(spark, runs, "startup_num"), weights)
     s = _seed()
     os_ = weighted("os", s, *ids)
     return base.select(
@@ -182,19 +170,22 @@ def event_fields(seed: Column, *ids: Column) -> list[Column]:
 def project_event_logs(launches: DataFrame, weights: DataFrame) -> DataFrame:
     """One event per launch, inheriting device, user, system and area; channel and
     version are dropped."""
-    with_evid = with_bands(launches, option_bands(weights), "evid")
+    with_evid = with_options(launches, weights)
     return with_evid.select("run_id", "seq", *event_fields(_seed(), F.col("run_id"), F.col("seq"), F.lit(-1)))
 
 
 def with_event_counts(launches: DataFrame, weights: DataFrame) -> DataFrame:
-    """Adds ``n_events``: events before the quit draw, P(k) = q (1 - q)^k."""
-    q = quit_probability(option_bands(weights))
+    """Adds ``n_events``: events before the quit draw, P(k) = q (1 - q)^k, q the quit
+    share (options attached by ``with_options`` if present, else looked up)."""
+    if QUIT_SHARE not in launches.columns:
+        launches = with_options(launches, weights)
+    q = F.col(QUIT_SHARE)
     return launches.withColumn("n_events", draws.geometric_count(_seed(), QUIT_GROUP, q, F.col("run_id"), F.col("seq")))
 
 
 def generate_session_events(launches: DataFrame, weights: DataFrame) -> DataFrame:
     """``run_id, launch_seq, event_seq`` and event columns for every launch's events."""
-    counted = with_bands(with_event_counts(launches, weights), option_bands(weights), "evid")
+    counted = with_event_counts(launches, weights)
     exploded = counted.select("*", F.posexplode(F.array_repeat(F.lit(0), F.col("n_events"))).alias("event_seq", "_z"))
     ids = (F.col("run_id"), F.col("seq"), F.col("event_seq"))
     return exploded.select(F.col("run_id"), F.col("seq").alias("launch_seq"), F.col("event_seq").cast("int"),
@@ -229,11 +220,10 @@ def mock_logs(spark: SparkSession, runs: DataFrame, weights: DataFrame) -> DataF
     """``run_id, seq, value``: each run's launch logs, each followed by its events, in
     session order, with the run's timeline as ``ts``."""
     launches = with_event_counts(generate_startup_logs(spark, runs, weights), weights)
-    launches = launches.withColumn("_span", F.col("n_events") + F.lit(1))
+    launches = drop_options(launches).withColumn("_span", F.col("n_events") + F.lit(1))
     placed = blocked_running_sum(launches, "run_id", "seq", "_span", "_end", total_out="n_logs")
-    placed = placed.withColumn("launch_pos", F.col("_end") - F.col("_span"))
+    placed = with_options(placed.withColumn("launch_pos", F.col("_end") - F.col("_span")), weights)
 
-    placed = with_bands(placed, option_bands(weights), "evid")
     s = _seed()
     common = ("run_id", "random_key", "start_date", "end_date", "n_logs")
     launch_struct = F.struct(*[F.col(c) for c in ("type", "mid", "uid", "appid", "area", "os", "ch", "vs")])
@@ -253,20 +243,19 @@ def assign_weighted_category(spark: SparkSession, weights: DataFrame, draws_per_
                              seed: int = 42) -> DataFrame:
     """``group_name, option_value, share``: ``draws_per_group`` independent draws per
     group, each a function of (seed, group, draw number); share = draws / n."""
-    bands = option_bands(weights)
-    per_group = bands.groupBy("group_name").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("hi"), F.col("option_value").alias("option")))).alias("b"))
-    table = per_group.agg(F.map_from_entries(F.collect_list(F.struct("group_name", "b"))).alias("m"))
-    groups = per_group.agg(F.array_sort(F.collect_list("group_name")).alias("g"))
-    n_groups = per_group.count()
+    options = weights.select("group_name", "option_value").distinct()
+    groups = options.select("group_name").distinct()
+    n_groups = groups.count()
+    names = groups.agg(F.array_sort(F.collect_list("group_name")).alias("g")).scalar()
     ids = spark.range(0, draws_per_group * n_groups)
     g_idx = F.pmod(F.col("id"), F.lit(n_groups))
-    draw_no = (F.col("id") - g_idx) / F.lit(n_groups)
-    group = F.element_at(groups.scalar(), (g_idx + 1).cast("int"))
-    drawn = ids.select(group.alias("group_name"), draw_no.cast("bigint").alias("draw"))
-    drawn = drawn.withColumn("_bands", F.element_at(table.scalar(), F.col("group_name")))
-    picked = drawn.select("group_name", pick(F.col("_bands"), draws.uniform_unit(F.lit(seed), "", F.col("group_name"), F.col("draw"))).alias("option_value"))
+    drawn = ids.select(F.element_at(names, (g_idx + 1).cast("int")).alias("group_name"),
+                       ((F.col("id") - g_idx) / F.lit(n_groups)).cast("bigint").alias("draw"))
+    drawn = with_options(drawn, weights)
+    slots = F.try_element_at(F.col(SLOTS), F.col("group_name"))
+    idx = draws.uniform_int(F.lit(seed), "", F.lit(0), F.size(slots) - F.lit(1), F.col("group_name"), F.col("draw"))
+    picked = drawn.select("group_name", F.try_element_at(slots, (idx + F.lit(1)).cast("int")).alias("option_value"))
     counts = picked.groupBy("group_name", "option_value").agg(F.count(F.lit(1)).alias("n"))
-    return bands.select("group_name", "option_value").join(counts, ["group_name", "option_value"], "left") \
+    return options.join(counts, ["group_name", "option_value"], "left") \
         .select("group_name", "option_value",
                 (F.coalesce(F.col("n"), F.lit(0)) / F.lit(float(draws_per_group))).alias("share"))
