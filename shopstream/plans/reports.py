@@ -115,3 +115,18 @@ SELECT request_id, path,
             WHEN d IS NULL THEN 'bad_date' END AS error
 FROM v
 """
+
+REPORT_REQUEST_ANSWERS_SQL = f"""
+WITH v AS ({REPORT_REQUEST_DATES_SQL}),
+h AS (SELECT log_date, log_hour, count(*) AS n FROM ({DAILY_FIRST_LAUNCH_SQL}) f GROUP BY ALL),
+m AS (SELECT log_date, sum(n) AS total, json_group_object(log_hour, n) AS hours FROM h GROUP BY log_date)
+SELECT v.request_id, v.report_date, v.error,
+       CASE WHEN v.error IS NOT NULL THEN NULL
+            WHEN v.path = '/realtime-total'
+              THEN CAST(json_array(json_object('id', 'dau', 'name', 'daily active devices',
+                                               'value', CAST(coalesce(t.total, 0) AS BIGINT))) AS VARCHAR)
+            ELSE CAST(json_object('today', coalesce(t.hours, '{{}}'::JSON),
+                                  'yesterday', coalesce(y.hours, '{{}}'::JSON)) AS VARCHAR) END AS response
+FROM v LEFT JOIN m t ON t.log_date = v.report_date
+       LEFT JOIN m y ON y.log_date = CAST(v.report_date - INTERVAL 1 DAY AS DATE)
+"""
