@@ -130,3 +130,17 @@ SELECT v.request_id, v.report_date, v.error,
 FROM v LEFT JOIN m t ON t.log_date = v.report_date
        LEFT JOIN m y ON y.log_date = CAST(v.report_date - INTERVAL 1 DAY AS DATE)
 """
+
+DAU_TOTAL_REPORT_SQL = f"""
+SELECT CAST(json_array(json_object('id', 'dau', 'name', 'daily active devices', 'value', count(*))) AS VARCHAR) AS report
+FROM ({DAILY_FIRST_LAUNCH_SQL}) f WHERE log_date = DATE '{REPORT_DAY}'
+"""
+
+DAU_HOURS_REPORT_JSON_SQL = f"""
+WITH h AS (SELECT log_date, log_hour, count(*) AS n FROM ({DAILY_FIRST_LAUNCH_SQL}) f GROUP BY ALL)
+SELECT CAST(json_object(
+         'yesterday', coalesce((SELECT json_group_object(log_hour, n) FROM h
+                                WHERE log_date = CAST(DATE '{REPORT_DAY}' - INTERVAL 1 DAY AS DATE)), '{{}}'::JSON),
+         'today', coalesce((SELECT json_group_object(log_hour, n) FROM h WHERE log_date = DATE '{REPORT_DAY}'),
+                           '{{}}'::JSON)) AS VARCHAR) AS report
+"""

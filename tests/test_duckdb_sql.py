@@ -15,6 +15,7 @@ CASES = {
     "dau_total": reports, "dau_total_all_dates": reports, "dau_by_hour": reports, "dau_by_date_hour": reports,
     "dau_hours_vs_yesterday": reports, "dau_hours_vs_yesterday_all_dates": reports,
     "report_request_dates": reports, "report_request_answers": reports,
+    "dau_total_report": reports, "dau_hours_report_json": reports,
     "extract_form_logs": intake, "stamp_receive_time": intake, "route_startup_logs": intake,
     "route_event_logs": intake, "route_logs_by_type": intake, "intake_rejected_requests": intake,
     "daily_log_archive": intake, "topic_sink": intake, "log_intake": intake,
