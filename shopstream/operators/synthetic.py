@@ -88,16 +88,17 @@ def weighted(group: str, seed: Column, *ids: Column) -> Column:
 def expand_ids(spark: SparkSession, runs: DataFrame, count_col: str, id_col: str = "seq") -> DataFrame:
     """Each ``runs`` row repeated ``count_col`` times with ``id_col`` = 0..count-1.
 
-    Chunks of ``CHUNK_ROWS`` ids are listed first and spread over the cluster with an
-    explicit partition count (so adaptive execution keeps them apart); each task then
-    expands its own chunks.
+    Chunks of ``CHUNK_ROWS`` ids are listed first and dealt round-robin over the cluster's
+    task slots with an explicit partition count (so adaptive execution keeps them apart);
+    each task then expands its own chunks.  Draws depend only on ids, so the split does
+    not change any value.
     """
     n = F.col(count_col)
     chunks = runs.withColumn("_chunk", F.explode(F.sequence(
         F.lit(0).cast("bigint"), F.greatest(F.ceil(n / F.lit(CHUNK_ROWS)) - 1, F.lit(-1)).cast("bigint"))))
     chunks = chunks.where(n > 0)
     parallelism = max(spark.sparkContext.defaultParallelism, 1)
-    spread = chunks.repartition(parallelism, "_chunk", *[c for c in runs.columns if c == "run_id"])
+    spread = chunks.repartition(parallelism)
     lo = F.col("_chunk") * F.lit(CHUNK_ROWS)
     hi = F.least(lo + F.lit(CHUNK_ROWS), n) - F.lit(1)
     return spread.withColumn(id_col, F.explode(F.sequence(lo.cast("bigint"), hi.cast("bigint")))).drop("_chunk")
