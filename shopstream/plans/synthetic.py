@@ -76,17 +76,20 @@ def accepted_as_log_records(accepted: DataFrame, partitions: int = 4) -> DataFra
         value)
 
 
-def mock_dau_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Generate every requested run's logs, send them through intake, build the DAU
-    table from the startup topic with an empty seen set, and report ``log_date, dau``
+def mock_dau_totals(spark: SparkSession, runs: DataFrame, weights: DataFrame, run_root: str) -> DataFrame:
+    """Generate the runs' logs into ``run_root``, send them through intake, build the DAU
+    table from the startup topic with an empty seen set, and return ``log_date, dau``
     over all runs."""
+    from shopstream.operators import reports
     from shopstream.plans import activity, intake
 
-    runs, weights = _inputs(spark, tables_dir)
-    run = session.new_run_dir(spark, "mock_dau")
-    logs = write_mock_logs(spark, runs, weights, f"{run}/logs")
-    accepted = intake.run_intake(spark, mock_requests(logs), f"{run}/intake")
-    records = accepted_as_log_records(accepted)
-    dau = activity.build_daily_dau(spark, records, f"{run}/seen", f"{run}/dau", f"{run}/rejects")
-    from shopstream.operators import reports
+    logs = write_mock_logs(spark, runs, weights, f"{run_root}/logs")
+    accepted = intake.run_intake(spark, mock_requests(logs), f"{run_root}/intake")
+    dau = activity.build_daily_dau(spark, accepted_as_log_records(accepted), f"{run_root}/seen",
+                                   f"{run_root}/dau", f"{run_root}/rejects")
     return reports.dau_total_all_dates(dau)
+
+
+def mock_dau_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    runs, weights = _inputs(spark, tables_dir)
+    return mock_dau_totals(spark, runs, weights, session.new_run_dir(spark, "mock_dau"))

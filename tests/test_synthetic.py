@@ -89,3 +89,15 @@ def test_weighted_category_shares(spark):
     got = {(r["group_name"], r["option_value"]): r["share"] for r in rows(synthetic.assign_weighted_category(spark, weights, 100_000))}
     assert abs(got[("os", "ios")] - 0.3) < 0.01 and abs(got[("ch", "ads")] - 0.2) < 0.01
     assert len(got) == 13
+
+
+def test_mock_pipeline_totals_match_generated_launches(spark, tmp_path):
+    from shopstream.plans.synthetic import mock_dau_totals
+
+    runs, weights = inputs(spark, 3000)
+    got = {r["log_date"].isoformat(): r["dau"] for r in rows(mock_dau_totals(spark, runs, weights, str(tmp_path)))}
+    logs = pd.DataFrame([json.loads(r["value"]) for r in synthetic.mock_logs(spark, runs, weights).collect()])
+    launches = logs[logs["type"] == "startup"]
+    day = pd.to_datetime(launches["ts"], unit="ms", utc=True).dt.strftime("%Y-%m-%d")
+    want = launches.assign(day=day).groupby("day")["mid"].nunique().to_dict()
+    assert got == want
