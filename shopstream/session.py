@@ -51,5 +51,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared
     folder.  For small results that several later branches read (per-date tables), so
     that the work behind them runs once and survives the loss of an executor."""
-    shared_dir(df.sparkSession)
+    spark = df.sparkSession
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{folder}/shopstream/checkpoints")
     return df.checkpoint(eager=True)
