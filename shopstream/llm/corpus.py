@@ -7,6 +7,7 @@ that a caller's extra columns can never clash with them.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,12 @@ def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def packed(df: DataFrame, *columns: Column) -> DataFrame:
-    """The input row as one struct column ``row``, beside the given working columns."""
-    return df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias(ROW), *columns)
+def packed(df: DataFrame, *columns: Column, keep: Sequence[str] | None = None) -> DataFrame:
+    """The input row as one struct column ``row``, beside the given working columns.
+
+    ``keep`` names the input columns to carry along; all by default.
+    """
+    return df.select(F.struct(*[df[f"`{c}`"] for c in keep or df.columns]).alias(ROW), *columns)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 50_000) -> DataFrame:

@@ -21,7 +21,7 @@ from shopstream.llm import corpus
 
 # Relative weight at equally spaced times of the run, joined by straight lines.
 RISING, LEVEL, FALLING = (0.5, 0.8, 1.7), (1.0, 1.0), (1.5, 1.0, 0.5)
-ROWS_PER_BLOCK = 4_000
+ROWS_PER_BLOCK = 1_000
 
 
 def time_of_share(share: Column, curve: Sequence[float]) -> Column:
@@ -71,10 +71,11 @@ def source_targets(sized: DataFrame, weights: Sequence[float], budget: float, ma
 
 def mix_sources(docs: DataFrame, *, weights: Sequence[float] = (5.0, 2.0, 1.0),
                 schedules: Sequence[Sequence[float]] = (RISING, LEVEL, FALLING),
-                budget: float = 1.5, max_repeats: int = 2, seed: int = 17) -> DataFrame:
+                budget: float = 1.5, max_repeats: int = 2, seed: int = 17,
+                keep: Sequence[str] | None = None) -> DataFrame:
     """Decide for every row of ``docs`` how often and when training reads it.
 
-    Returns ``row`` (the input row), ``size, source_size, target, taken, positions``:
+    Returns ``row`` (the input row, or its columns named in ``keep``), ``size, source_size, target, taken, positions``:
     ``positions`` holds one training time for each reading, so it is empty for documents
     that are not taken.  Only whole documents are taken, up to half a document from the target.
 
@@ -85,7 +86,7 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float] = (5.0, 2.0, 1.0),
         raise ValueError("weights and schedules must be of one length")
     size = F.coalesce(F.regexp_count(docs["text"], F.lit(corpus.WORD_PATTERN)), F.lit(0)).cast("long")
     rows = corpus.packed(docs, docs["source"].alias("source"), size.alias("size"),
-                         F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]).alias("order"))
+                         F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]).alias("order"), keep=keep)
     sizes = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
     sizes = session.materialize(sizes)
     n_rows = sizes.agg(F.sum("n")).first()[0] or 0
@@ -103,7 +104,8 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float] = (5.0, 2.0, 1.0),
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = rows.withColumn("within", F.sum("size").over(inside) - F.col("size"))
     rows = rows.join(blocks, rows["source"].eqNullSafe(blocks["of"]) & (rows["block"] == blocks["at"]))
-    rows = rows.drop("of", "at").join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+    targets = targets.withColumnRenamed("source", "of")
+    rows = rows.drop("of", "at").join(targets, rows["source"].eqNullSafe(targets["of"]))
 
     middle = F.col("before") + F.col("within") + F.col("size") / 2
     readings = F.array(*[middle + F.col("source_size") * i for i in range(max_repeats)])
@@ -134,7 +136,7 @@ def training_stream(docs: DataFrame, **options) -> DataFrame:
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mix of the documents table, one row per document in the order training first reads them."""
-    mixed = mix_sources(corpus.read_corpus(spark, tables_dir))
+    mixed = mix_sources(corpus.read_corpus(spark, tables_dir), keep=["doc_id"])
     first = F.get("positions", F.lit(0))
     return (mixed.select(F.col(f"{corpus.ROW}.doc_id").alias("doc_id"), "size", "source_size", "target", "taken",
                          "positions")
