@@ -15,7 +15,7 @@ import numpy as np
 _SYMBOL = np.uint32
 # Marks a document's last symbol while pairs are replaced; ids and rules stay below it.
 _LAST = _SYMBOL(1 << 31)
-FIRST_RULE = 1 << 20
+FIRST_RULE = 1 << 18
 
 
 @dataclass
@@ -68,12 +68,12 @@ def _frequent_pairs(pairs: np.ndarray, least: int, band: int) -> np.ndarray:
     return ordered[starts[counts >= max(least, counts.max() // band)]]
 
 
-def compress(ids: np.ndarray, document_lengths: np.ndarray, *, least_count: int = 16, band: int = 16,
+def compress(ids: np.ndarray, document_lengths: np.ndarray, *, least_count: int = 16, band: int = 1_000,
              least_gain: float = 0.02) -> Grammar:
     """Build the grammar of the documents whose ids lie one after the other in ``ids``.
 
     Every document holds an id at least.  A pass replaces all pairs seen nearly as often as the
-    most frequent (within ``band`` times); passes end when no pair occurs ``least_count`` times or
+    most frequent (within ``band`` times), the overlapping ones in turn; passes end when no pair occurs ``least_count`` times or
     a pass saves less than ``least_gain`` of the symbols.
     """
     symbols = np.array(ids, _SYMBOL)
@@ -103,8 +103,8 @@ def compress(ids: np.ndarray, document_lengths: np.ndarray, *, least_count: int
         at, rule = at[taken], rule[taken]
         first = FIRST_RULE + len(lengths)
         new_left, new_right = (chosen >> np.uint64(32)).astype(_SYMBOL), chosen.astype(_SYMBOL)
-        known = np.concatenate((np.ones(FIRST_RULE, np.int64), lengths))
-        lengths = np.concatenate((lengths, known[new_left] + known[new_right]))
+        known = Grammar(new_left, new_right, lengths, symbols, symbols).expanded_lengths
+        lengths = np.concatenate((lengths, known(new_left) + known(new_right)))
         left.append(new_left)
         right.append(new_right)
         symbols[at] = rule.astype(_SYMBOL) + _SYMBOL(first)

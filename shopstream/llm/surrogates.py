@@ -43,7 +43,7 @@ _NAME = r"[^\W\d_a-zà-ÿа-я]\w*[^\W\d_]"
 # What is looked for, the most specific first; the named group is the part that is replaced.
 _FINDER = re.compile("|".join((
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
-    r"(?:password|passwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?(?P<secret>[\w+/-]{8,})",
+    r"(?:password|passwd|secret|token|api[_-]?key)\s{0,9}[=:]\s*[\"']?(?P<secret>[\w+/-]{8,})",
     r"\b(?P<access_key>AKIA[0-9A-Z]{16})\b",
     r"(?<![\w.])(?P<address>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)",
     r"\b(?P<account>[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?)\b",
@@ -54,8 +54,10 @@ _FINDER = re.compile("|".join((
     rf"\b(?:{'|'.join(TITLES)})\.? (?P<titled>{_NAME})\b",
     rf"\b(?P<given>{'|'.join(_GENDERS)}) (?P<family>{_NAME})\b",
 )))
-# Texts that can hold any of these; the others are passed on without a search.
-_SUSPECT = rf"[0-9@]|(?i:password|passwd|secret|token|api[_-]?key)|\b(?:{'|'.join([*TITLES, *_GENDERS])})\b"
+# Texts that can hold any of these; the others are passed on without a search.  The first character is
+# looked at before anything else, as this runs over every character of the corpus.
+_SUSPECT = (r"(?=[0-9@=:A-ZА-Я])(?:[0-9@]|[=:](?<=(?i:password|passwd|secret|token|api[_-]?key)\s{0,9}[=:])"
+            rf"|(?<!\w)(?:{'|'.join([*TITLES, *_GENDERS])})(?!\w))")
 _KEPT_FORM = {"titled": "family", "given": "given", "family": "family"}
 
 
@@ -187,10 +189,10 @@ def replace_personal_data(docs: DataFrame, *, key: str) -> DataFrame:
     columns.  Repeated rows stay repeated.  Only texts that may hold personal data are shuffled.
     """
     suspect = F.coalesce(docs["text"].rlike(_SUSPECT), F.lit(False))
-    rows = corpus.packed(docs, docs["text"].alias("text"))
-    text_key = F.struct(F.xxhash64("text"), F.xxhash64(F.lit(1), "text"), F.length("text"))
-    searched = rows.where(suspect).withColumn("key", F.to_json(text_key))
-    found = session.materialize(searched.select("key", _entities(F.col("text")).alias("found"))
+    row, text = F.col(corpus.ROW), F.col(f"{corpus.ROW}.text")
+    text_key = F.concat_ws(" ", F.xxhash64(docs["text"]), F.xxhash64(F.lit(1), docs["text"]), F.length(docs["text"]))
+    searched = corpus.packed(docs.where(suspect), text_key.alias("key"))
+    found = session.materialize(searched.select("key", _entities(text).alias("found"))
                                 .where(F.size("found") > 0).dropDuplicates(["key"]))
     mentions = found.select("key", F.inline("found"))
     table = session.materialize(surrogate_table(mentions.select("kind", "value").distinct(), key))
@@ -203,9 +205,8 @@ def replace_personal_data(docs: DataFrame, *, key: str) -> DataFrame:
             yield pd.Series([_replace(t, r) for t, r in zip(texts, tables)], dtype=object)
 
     changed = searched.join(of_text, "key", "left")
-    text = F.when(F.col("replacements").isNull(), F.col("text")).otherwise(replaced("text", "replacements"))
-    row = F.col(corpus.ROW)
-    changed = changed.withColumn("text", text).select(*[F.col("text") if c == "text" else row[c].alias(c) for c in docs.columns])
+    changed = changed.withColumn("new_text", replaced(text, "replacements")).select(
+        *[F.col("new_text").alias(c) if c == "text" else row[c].alias(c) for c in docs.columns])
     return docs.where(~suspect).unionByName(changed)
 
 
