@@ -18,11 +18,16 @@ _JSON_WS = " \t\r\n"
 def parse_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else null.
 
-    ``try_parse_json`` accepts any JSON value and stops after the first one, so the text
-    must also begin with ``{`` and end with ``}`` once JSON whitespace is trimmed.
+    ``try_parse_json`` accepts any JSON value and ignores what follows the first one.  The text
+    is therefore parsed as the first element of an array whose second element is the text's own
+    hash: anything after the object breaks the array or moves the hash from its place.
     """
-    trimmed = F.btrim(text, F.lit(_JSON_WS))
-    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(text))
+    opens = F.btrim(text, F.lit(_JSON_WS)).startswith("{")
+    mark = F.xxhash64(text)
+    pair = F.when(opens, F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))))
+    checked = F.transform(F.array(pair), lambda p: F.when(
+        F.try_variant_get(p, "$[1]", "bigint") == mark, F.try_variant_get(p, "$[0]", "variant")))
+    return F.get(checked, F.lit(0))
 
 
 def json_kind(obj: Column, field: str) -> Column:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions import timefn
+
 TIE_BREAK = ("uid", "appid", "area", "os", "ch", "vs")
 DAU_COLUMNS = ("log_date", "mid", "uid", "appid", "area", "os", "ch", "vs", "ts", "log_hour")
 
@@ -39,7 +41,14 @@ def first_launch_per(launches: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 def daily_first_launch(launches: DataFrame) -> DataFrame:
     """Each device's earliest launch of every calendar day (the DAU table rows)."""
-    return first_launch_per(launches, ("log_date", "mid"))
+    return first_launch_per(launches.where(F.col("log_date").isNotNull()), ("log_date", "mid"))
+
+
+def first_launch_times(launches: DataFrame, tz: str = timefn.UTC) -> DataFrame:
+    """``log_date, mid, ts, log_hour`` of each device's earliest launch of every day: all that
+    counts by day and hour need, so no whole launch records are shuffled or sorted."""
+    first = launches.where(F.col("log_date").isNotNull()).groupBy("log_date", "mid").agg(F.min("ts").alias("ts"))
+    return first.withColumn("log_hour", timefn.log_hour(F.col("ts"), tz))
 
 
 def earliest_per_device(launches: DataFrame) -> DataFrame:

@@ -32,6 +32,21 @@ def stamp(obj: Column, received_ms: Column) -> Column:
     return F.to_json(F.map_concat(kept, F.create_map(F.lit("ts"), received_ms.cast("bigint").cast("variant"))))
 
 
+def stamp_text(log: Column, received_ms: Column) -> Column:
+    """``log`` itself (the text of a JSON object) with ``ts`` added as its last field."""
+    inside = F.btrim(log, F.lit(" \t\r\n"))
+    inside = F.btrim(F.substr(inside, F.lit(2), F.length(inside) - 2), F.lit(" \t\r\n"))
+    comma = F.when(inside == "", F.lit("")).otherwise(F.lit(","))
+    return F.concat(F.lit("{"), inside, comma, F.lit('"ts":'), received_ms.cast("bigint").cast("string"), F.lit("}"))
+
+
+def stamped_value(log: Column, obj: Column, received_ms: Column) -> Column:
+    """The stamped log.  Spark's parsed values hold numbers of up to 38 digits exactly, so a log
+    with a longer one keeps its text, unless that has a ``ts`` to replace."""
+    long_number = log.rlike("[0-9]{39}") & ~log.contains('"ts"')
+    return F.when(long_number, stamp_text(log, received_ms)).otherwise(stamp(obj, received_ms))
+
+
 def topic_of(obj: Column) -> Column:
     """``app_startup`` when ``type`` is exactly the JSON string ``startup``."""
     is_startup = F.coalesce(J.string_field(obj, "type") == F.lit("startup"), F.lit(False))
@@ -52,7 +67,7 @@ def classify_requests(requests: DataFrame) -> DataFrame:
     return step.select(
         "request_id", "received_ms", "body", reason.alias("reason"),
         F.when(ok, topic_of(F.col("_obj"))).alias("topic"),
-        F.when(ok, stamp(F.col("_obj"), F.col("received_ms"))).alias("value"),
+        F.when(ok, stamped_value(F.col("_log"), F.col("_obj"), F.col("received_ms"))).alias("value"),
         F.when(ok, timefn.log_date(F.col("received_ms"))).alias("log_date"),
     )
 

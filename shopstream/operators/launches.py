@@ -64,6 +64,19 @@ def with_date_hour(launches: DataFrame, tz: str = timefn.UTC) -> DataFrame:
                    .withColumn("log_hour", timefn.log_hour(ts, tz))
 
 
+def dated_only(launches: DataFrame) -> DataFrame:
+    """Launches with a ``log_date``: a ``ts`` outside the calendar has none."""
+    return launches.where(F.col("log_date").isNotNull())
+
+
+def classify_dated_launches(records: DataFrame, tz: str = timefn.UTC) -> DataFrame:
+    """``classify_startup_records`` with ``log_date`` and ``log_hour``; a valid launch without a
+    date gets the reason ``no_date``."""
+    dated = with_date_hour(classify_startup_records(records), tz)
+    return dated.withColumn("reason", F.when(F.col("reason").isNull() & F.col("log_date").isNull(), F.lit("no_date"))
+                            .otherwise(F.col("reason")))
+
+
 def parse_startup_logs(records: DataFrame) -> DataFrame:
     return valid_launches(records).select(
         "bus_partition", "bus_offset", *LAUNCH_TEXT_FIELDS, "ts")

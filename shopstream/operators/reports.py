@@ -8,6 +8,7 @@ final aggregate of at most (dates x 24) groups.  Single-date reports filter on
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ _EMPTY_HOUR_MAP = "cast(map() as map<string,bigint>)"
 
 def parse_report_date(day: str) -> _dt.date:
     """A report date written exactly ``yyyy-MM-dd``; raises ``ValueError`` otherwise."""
-    if not isinstance(day, str) or len(day) != 10:
+    if not isinstance(day, str) or not re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", day):
         raise ValueError(f"report date must be yyyy-MM-dd: {day!r}")
     return _dt.date.fromisoformat(day)
 

@@ -16,6 +16,7 @@ from shopstream.operators import reports
 
 TOTAL_PATH = "/realtime-total"
 HOURS_PATH = "/realtime-hours"
+MOST_DATES = 40_000  # a century of dates
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -61,10 +62,13 @@ def answer_requests(validated: DataFrame, dau: DataFrame, name: str = reports.DE
     """``request_id, report_date, error, response`` with the JSON answer of each valid
     request; ``response`` is null on error.
 
-    Requests join a table with one row per date (so adaptive execution broadcasts it)
-    once, on the report date.
+    Requests join a table with one row per date once, on the report date; the table is broadcast
+    if it has ``MOST_DATES`` rows at most.
     """
-    dates = per_report_date(dau).withColumnRenamed("report_date", "_d")
+    dates = session.materialize(per_report_date(dau).withColumnRenamed("report_date", "_d"))
+    # Many requests ask for one date, and rejected ones have none: a join by date would crowd a task.
+    if dates.limit(MOST_DATES + 1).count() <= MOST_DATES:
+        dates = F.broadcast(dates)
     joined = validated.join(dates, validated["report_date"] == dates["_d"], "left")
     empty = F.expr("cast(map() as map<string,bigint>)")
     total = reports.total_report_json(F.coalesce(F.col("total"), F.lit(0)), name)

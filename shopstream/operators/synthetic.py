@@ -5,11 +5,10 @@ device and user ids and weighted dimensions; it is followed by a geometric numbe
 events.  Every random value is a hash of (run's random key, a salt naming the draw, the
 row's ids), so a run gives identical rows at any partitioning and after any retry.
 
-Weighted choices read the option-weight table through one scalar subquery: Spark turns
-each group into a slot array in which every option appears ``weight`` times, and the
-arrays are inlined into the plan.  A draw picks a uniform slot with ``element_at`` - exact
-weight / total probabilities, no join, no shuffle, no per-row lambda.  A group's total
-weight is checked against ``MAX_SLOTS``.
+Weighted choices read the option-weight table through one scalar subquery: each group is an
+array of its options with running totals of their weights, inlined into the plan.  A draw is a
+uniform number below the group's total; the first option whose running total exceeds it is
+taken - exact weight / total probabilities, no join and no shuffle.
 
 Row generation fans out in two steps: runs are cut into chunks of ``CHUNK_ROWS`` ids,
 the chunks are spread over the cluster, and each task expands its own chunks.  Running
@@ -27,7 +26,6 @@ from shopstream.functions import draws, timefn
 
 CHUNK_ROWS = 50_000
 BLOCK_ROWS = 65_536
-MAX_SLOTS = 100_000
 MID_RANGE = (1, 100)
 UID_RANGE = (1, 100)
 PAGE_RANGE = (1, 50)
@@ -37,33 +35,28 @@ IOS_CHANNEL = "appstore"
 QUIT_GROUP = "quit"
 QUIT_OPTION = "true"
 
-
-
 SLOTS = "_slots"
 QUIT_SHARE = "_quit_share"
 
 
 def option_table(weights: DataFrame) -> Column:
-    """Scalar subquery: ``struct<slots: map<group, array<option>>, quit: double>``.
+    """Scalar subquery: ``struct<slots: map<group, array<struct<option, upto>>>, quit: double>``.
 
-    ``slots[g]`` lists each option of group ``g`` ``weight`` times (options sorted);
-    ``quit`` is the weight share of ``true`` in the quit group (0 when absent).
+    ``slots[g]`` lists the options of group ``g`` in order, each with the sum of the weights up to
+    and including its own; ``quit`` is the weight share of ``true`` in the quit group (0 when absent).
     """
-    w = weights.groupBy("group_name", "option_value").agg(F.max("weight").alias("weight"))
+    w = weights.groupBy("group_name", "option_value").agg(F.max("weight").cast("bigint").alias("weight"))
     per_group = w.groupBy("group_name").agg(
         F.sum("weight").alias("total"),
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("option_value", "weight"))),
-                              lambda o: F.array_repeat(o["option_value"], o["weight"]))).alias("slots"),
+        F.array_sort(F.collect_list(F.struct("option_value", "weight"))).alias("options"),
         F.max(F.when(F.col("option_value") == F.lit(QUIT_OPTION), F.col("weight"))).alias("quit_weight"))
-    checked = per_group.select(
-        "group_name",
-        F.when(F.col("total") > F.lit(MAX_SLOTS),
-               F.raise_error(F.concat(F.lit("total weight above the slot limit in group "), F.col("group_name"))))
-        .otherwise(F.col("slots")).alias("slots"),
-        F.when(F.col("group_name") == F.lit(QUIT_GROUP), F.col("quit_weight") / F.col("total")).alias("quit"))
-    table = checked.agg(F.struct(
-        F.map_from_entries(F.collect_list(F.struct("group_name", F.col("slots").cast("array<string>")))).alias("slots"),
-        F.coalesce(F.max("quit"), F.lit(0.0)).alias("quit")).alias("t"))
+    upto = F.transform("options", lambda o, i: F.struct(
+        o["option_value"].alias("option"),
+        F.aggregate(F.slice("options", 1, i + 1), F.lit(0).cast("bigint"), lambda total, x: total + x["weight"]).alias("upto")))
+    table = per_group.agg(F.struct(
+        F.map_from_entries(F.collect_list(F.struct("group_name", upto.alias("slots")))).alias("slots"),
+        F.coalesce(F.max(F.when(F.col("group_name") == F.lit(QUIT_GROUP), F.col("quit_weight") / F.col("total"))),
+                   F.lit(0.0)).alias("quit")).alias("t"))
     return table.scalar()
 
 
@@ -77,12 +70,16 @@ def drop_options(df: DataFrame) -> DataFrame:
     return df.drop(SLOTS, QUIT_SHARE)
 
 
+def _pick(slots: Column, seed: Column, salt: str, *ids: Column) -> Column:
+    total = F.try_element_at(slots, F.lit(-1))["upto"]
+    drawn = draws.uniform_int(seed, salt, F.lit(0), total - F.lit(1), *ids)
+    return F.get(F.filter(slots, lambda s: s["upto"] > drawn), F.lit(0))["option"]
+
+
 def weighted(group: str, seed: Column, *ids: Column) -> Column:
     """A draw from ``group`` (options attached by ``with_options``), with probability
     weight / total weight."""
-    slots = F.try_element_at(F.col(SLOTS), F.lit(group))
-    idx = draws.uniform_int(seed, group, F.lit(0), F.size(slots) - F.lit(1), *ids)
-    return F.try_element_at(slots, (idx + F.lit(1)).cast("int"))
+    return _pick(F.try_element_at(F.col(SLOTS), F.lit(group)), seed, group, *ids)
 
 
 def expand_ids(spark: SparkSession, runs: DataFrame, count_col: str, id_col: str = "seq") -> DataFrame:
@@ -254,8 +251,8 @@ def assign_weighted_category(spark: SparkSession, weights: DataFrame, draws_per_
                        ((F.col("id") - g_idx) / F.lit(n_groups)).cast("bigint").alias("draw"))
     drawn = with_options(drawn, weights)
     slots = F.try_element_at(F.col(SLOTS), F.col("group_name"))
-    idx = draws.uniform_int(F.lit(seed), "", F.lit(0), F.size(slots) - F.lit(1), F.col("group_name"), F.col("draw"))
-    picked = drawn.select("group_name", F.try_element_at(slots, (idx + F.lit(1)).cast("int")).alias("option_value"))
+    option = _pick(slots, F.lit(seed), "", F.col("group_name"), F.col("draw"))
+    picked = drawn.select("group_name", option.alias("option_value"))
     counts = picked.groupBy("group_name", "option_value").agg(F.count(F.lit(1)).alias("n"))
     return options.join(counts, ["group_name", "option_value"], "left") \
         .select("group_name", "option_value",

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream import session
+from shopstream.functions import timefn
 from shopstream.operators import dedup, launches, reports
 from shopstream.sources import dautable, seenset, topics
+from shopstream.sources.fs import path_exists, remove_folder
 from shopstream.sources.tables import read_table
 
 SNAPSHOT_DAY = "2025-11-03"
@@ -25,6 +27,11 @@ def first_launches(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> Dat
     return dedup.daily_first_launch(launches.valid_launches(log_records(spark, tables_dir), tz))
 
 
+def first_launch_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date, device and hour of the first launches, for reports that only count them."""
+    return dedup.first_launch_times(launches.valid_launches(log_records(spark, tables_dir)))
+
+
 def topic_source(spark: SparkSession, tables_dir: str, wanted=("app_startup",)) -> DataFrame:
     return topics.select_topics(log_records(spark, tables_dir), wanted)
 
@@ -106,49 +113,51 @@ def dau_table_scan(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY)
 
 PARSED_LAUNCHES_SCHEMA = ("topic string, bus_partition int, bus_offset bigint, bus_ts timestamp, value string, "
                           "type string, mid string, uid string, appid string, area string, os string, ch string, "
-                          "vs string, ts bigint, reason string, outcome string")
+                          "vs string, ts bigint, reason string, log_date date, log_hour string, outcome string")
+REJECTS_SCHEMA = "bus_offset bigint, value string, reason string, bus_partition int"
 
 
 def build_daily_dau(spark: SparkSession, records: DataFrame, seen_root: str, dau_root: str,
                     rejects_root: str, tz: str = "UTC") -> DataFrame:
-    """The batch DAU build over ``records``.
+    """The batch DAU build over ``records``, to be run again and again on newly arrived ones.
 
     1. Parse the startup records once into a staged, columnar table of typed launches
        (``outcome=valid``) and rejects with their reason (``outcome=rejected``, raw value
-       kept); copy the rejects to ``rejects_root`` (dynamic overwrite per bus partition).
-    2. Keep each device's first launch per day and drop keys already in the seen set at
-       ``seen_root``, reading only the sets of the days present.
-    3. Write the kept rows to the DAU table at ``dau_root`` (dynamic overwrite per day)
-       and add their keys to the seen set.
-
-    Keys that an earlier run of the same input wrote to the DAU table are not treated as
-    seen, so a rerun rewrites the same rows and leaves both tables unchanged.
+       kept); add the rejects that aren't there yet to ``rejects_root``.
+    2. Keep each device's first launch per day and drop keys that are in the seen set at
+       ``seen_root`` or in the DAU table, reading only the days present.
+    3. Add the kept rows to the DAU table at ``dau_root`` and the keys of those days to the
+       seen set.
+
+    Rows and rejects of earlier runs stay as they are.  A rerun, also of a run that was cut
+    short, adds only what is missing.  Returns the whole DAU table.
     """
     stage = session.new_run_dir(spark, "dau_build_stage")
-    classified = launches.classify_startup_records(records)
+    classified = launches.classify_dated_launches(records, tz)
     outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
     classified.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))) \
         .withColumn("outcome", outcome).write.partitionBy("outcome").parquet(f"{stage}/launches")
     parsed = spark.read.schema(PARSED_LAUNCHES_SCHEMA).parquet(f"{stage}/launches")
-    parsed.where(F.col("outcome") == F.lit("rejected")) \
-        .select("bus_offset", "value", "reason", "bus_partition") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("bus_partition").parquet(rejects_root)
-
-    valid = launches.with_date_hour(parsed.where(F.col("outcome") == F.lit("valid")), tz)
-    first = dedup.daily_first_launch(valid)
-    days = [r[0] for r in valid.select("log_date").distinct().collect()]
-    seen = seenset.read_sets(spark, seen_root, [f"dau:{d.isoformat()}" for d in days])
-    if seenset.path_exists(spark, dau_root) and days:
-        written = dautable.read_dau_table(spark, dau_root).where(F.col("log_date").isin(days))
-        seen = seen.join(seenset.first_launch_pairs(written), ["set_key", "member"], "left_anti")
-    # The kept rows are written once before the DAU table is rewritten: the plan that
-    # finds them reads the DAU table itself.
-    dedup.unseen_by_log_date(first, seen).write.parquet(f"{stage}/kept")
-    kept = spark.read.parquet(f"{stage}/kept")
-    dautable.write_dau_table(kept, dau_root)
-    seenset.add_to_seen_set(spark, seenset.first_launch_pairs(kept), seen_root)
-    return dautable.read_dau_table(spark, dau_root)
+    rejects = parsed.where(F.col("outcome") == F.lit("rejected")).select("bus_offset", "value", "reason", "bus_partition")
+    if path_exists(spark, rejects_root):
+        stored = spark.read.schema(REJECTS_SCHEMA).parquet(rejects_root).select("bus_partition", "bus_offset")
+        rejects = rejects.join(stored, ["bus_partition", "bus_offset"], "left_anti").select(*rejects.columns)
+    rejects.write.mode("append").partitionBy("bus_partition").parquet(rejects_root)
+
+    valid = parsed.where(F.col("outcome") == F.lit("valid"))
+    day = F.col("log_date").cast("string")
+    days = [r[0] for r in valid.select(day).distinct().collect()]  # as text: any calendar day fits
+    seen = seenset.read_sets(spark, seen_root, [f"dau:{d}" for d in days])
+    if path_exists(spark, dau_root):
+        counted = dautable.read_dau_table(spark, dau_root).where(day.isin(days))
+        seen = seen.unionByName(seenset.first_launch_pairs(counted))
+    # Staged first, as the plan reads the table that the rows are added to.
+    dedup.unseen_by_log_date(dedup.daily_first_launch(valid), seen).write.parquet(f"{stage}/kept")
+    dautable.append_dau_rows(spark.read.parquet(f"{stage}/kept"), dau_root)
+    table = dautable.read_dau_table(spark, dau_root)
+    seenset.add_to_seen_set(spark, seenset.first_launch_pairs(table.where(day.isin(days))), seen_root)
+    remove_folder(spark, stage)
+    return table
 
 
 def dau_daily_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,6 +167,21 @@ def dau_daily_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_daily_dau(spark, log_records(spark, tables_dir), seen_root, run + "/dau", run + "/rejects")
 
 
+def dau_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One build for each day that records arrived on, in order, over one lasting DAU table."""
+    run = session.new_run_dir(spark, "dau_runs")
+    seenset.add_to_seen_set(spark, read_table(spark, tables_dir, "seen_devices"), run + "/seen")
+    records = log_records(spark, tables_dir)
+    arrival = timefn.epoch_day(F.unix_millis("bus_ts"))
+    table = first_launches(spark, tables_dir)  # no rows, if no records arrived at all
+    for day in sorted(r[0] for r in records.select(arrival).distinct().collect()):
+        start = F.timestamp_millis(F.lit(day * timefn.MS_PER_DAY))
+        end = F.timestamp_millis(F.lit((day + 1) * timefn.MS_PER_DAY))
+        arrived = records.where((F.col("bus_ts") >= start) & (F.col("bus_ts") < end))
+        table = build_daily_dau(spark, arrived, run + "/seen", run + "/dau", run + "/rejects")
+    return table
+
+
 # DuckDB SQL stating the same results, over the raw tables registered as views; the tests compare against it.
 
 def _text(field: str) -> str:

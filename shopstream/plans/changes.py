@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopstream import session
 from shopstream.operators import changes
 from shopstream.sources.tables import read_table
+from shopstream.streaming import common
 
 SUBSCRIPTION = changes.DEFAULT_SUBSCRIPTION
 ORDER_TOPIC = "order_info"
@@ -84,24 +85,25 @@ def extract_order_inserts(entries_df: DataFrame, pattern: str = SUBSCRIPTION, ta
     return records, rejected
 
 
-ORDERS_SCHEMA = "message_id bigint, entry_index int, row_index int, order_id string, record string"
+ORDERS_SCHEMA = "message_id bigint, entry_index int, row_index int, order_id string, record string, batch_id bigint"
 
 
-def write_order_outputs(spark: SparkSession, records: DataFrame, rejected: DataFrame, out_root: str) -> DataFrame:
-    """Append order records to ``orders/`` with their keys, then publish them from there
-    to the order topic folder (one JSON record per line); append undecodable entries to
-    ``quarantine/``.  Returns the stored records."""
-    records.write.mode("append").parquet(f"{out_root}/orders")
-    stored = spark.read.schema(ORDERS_SCHEMA).parquet(f"{out_root}/orders")
-    stored.select(F.col("record").alias("value"), F.lit(ORDER_TOPIC).alias("topic")) \
-        .write.mode("append").partitionBy("topic").text(f"{out_root}/topics")
-    rejected.write.mode("append").parquet(f"{out_root}/quarantine")
-    return stored
+def write_order_outputs(spark: SparkSession, records: DataFrame, rejected: DataFrame, out_root: str,
+                        run: int) -> DataFrame:
+    """Store the order records of run number ``run`` in ``orders/`` with their keys, then publish
+    them from there to the order topic folder (one JSON record per line); undecodable entries go
+    to ``quarantine/``.  Doing a run again replaces its own output only.  Returns this run's records."""
+    common.write_batch(records, f"{out_root}/orders", run)
+    stored = spark.read.schema(ORDERS_SCHEMA).parquet(f"{out_root}/orders").where(F.col("batch_id") == F.lit(run))
+    common.write_batch(stored.select(F.col("record").alias("value"), F.lit(ORDER_TOPIC).alias("topic")),
+                       f"{out_root}/topics", run, ["topic"], "text")
+    common.write_batch(rejected, f"{out_root}/quarantine", run)
+    return stored.drop("batch_id")
 
 
 def order_inserts_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     records, rejected = extract_order_inserts(entries(spark, tables_dir))
-    return write_order_outputs(spark, records, rejected, session.new_run_dir(spark, "orders"))
+    return write_order_outputs(spark, records, rejected, session.new_run_dir(spark, "orders"), 0)
 
 
 # DuckDB SQL stating the same results, over the raw tables registered as views; the tests compare against it.

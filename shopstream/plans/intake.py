@@ -9,6 +9,7 @@ from shopstream import session
 from shopstream.operators import intake
 from shopstream.sources import archive, topics
 from shopstream.sources.tables import read_table
+from shopstream.streaming import common
 
 
 def captured_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,27 +58,28 @@ def topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 INTAKE_ROWS_SCHEMA = ("request_id bigint, received_ms bigint, body string, reason string, topic string, "
-                      "value string, log_date date, outcome string")
+                      "value string, log_date date, outcome string, batch_id bigint")
 
 
-def run_intake(spark: SparkSession, requests: DataFrame, out_root: str) -> DataFrame:
-    """Batch intake of ``requests`` into ``out_root``.
+def run_intake(spark: SparkSession, requests: DataFrame, out_root: str, run: int) -> DataFrame:
+    """Batch intake number ``run`` of ``requests`` into ``out_root``, which many runs share.
 
     Every request is classified once and written to ``requests/outcome=accepted|rejected``
     (the rejected part is the quarantine: request_id, body and reason).  The archive
     (``archive/log_date=<d>/``, one JSON line per log) and the topic folders
-    (``topics/topic=<t>/``) are then written from the stored accepted rows, so the logs
-    are parsed once and no large intermediate is held in executor memory.  Returns the
-    accepted rows ``request_id, topic, value``.
+    (``topics/topic=<t>/``) are then written from this run's accepted rows, so the logs are
+    parsed once.  Each run has a ``batch_id=<run>`` folder below these: doing a run again replaces its
+    own output and leaves the other runs' as it is.  Returns this run's accepted rows
+    ``request_id, topic, value``.
     """
     classified = intake.classify_requests(requests)
     outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-    classified.withColumn("outcome", outcome).write.mode("append").partitionBy("outcome") \
-        .parquet(f"{out_root}/requests")
-    stored = spark.read.schema(INTAKE_ROWS_SCHEMA).parquet(f"{out_root}/requests")
-    ok = stored.where(F.col("outcome") == F.lit("accepted"))
-    archive.write_daily_archive(ok, f"{out_root}/archive")
-    topics.append_to_topics(ok, f"{out_root}/topics")
+    rows = classified.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))).withColumn("outcome", outcome)
+    common.write_batch(rows, f"{out_root}/requests", run, ["outcome"])
+    ok = spark.read.schema(INTAKE_ROWS_SCHEMA).parquet(f"{out_root}/requests") \
+        .where((F.col("outcome") == F.lit("accepted")) & (F.col("batch_id") == F.lit(run)))
+    common.write_batch(ok.select("value", "log_date"), f"{out_root}/archive", run, ["log_date"], "text")
+    common.write_batch(ok.select("value", "topic"), f"{out_root}/topics", run, ["topic"], "text")
     return ok.select("request_id", "topic", "value")
 
 
@@ -87,7 +89,7 @@ def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def log_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_intake(spark, captured_requests(spark, tables_dir), session.new_run_dir(spark, "intake"))
+    return run_intake(spark, captured_requests(spark, tables_dir), session.new_run_dir(spark, "intake"), 0)
 
 
 # DuckDB SQL stating the same results, over the raw tables registered as views; the tests compare against it.

@@ -5,45 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import launches, reports, requests
-from shopstream.plans.activity import DAILY_FIRST_LAUNCH_SQL, DATED_LAUNCHES_SQL, REPORT_DAY, first_launches, log_records
+from shopstream.plans.activity import DAILY_FIRST_LAUNCH_SQL, DATED_LAUNCHES_SQL, REPORT_DAY, first_launch_times, log_records
 from shopstream.sources.tables import read_table
 
 
 def dau_total(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
-    return reports.dau_total(first_launches(spark, tables_dir), day)
+    return reports.dau_total(first_launch_times(spark, tables_dir), day)
 
 
 def dau_total_all_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.dau_total_all_dates(first_launches(spark, tables_dir))
+    return reports.dau_total_all_dates(first_launch_times(spark, tables_dir))
 
 
 def dau_by_hour(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
-    return reports.dau_by_hour(first_launches(spark, tables_dir), day)
+    return reports.dau_by_hour(first_launch_times(spark, tables_dir), day)
 
 
 def dau_by_date_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.dau_by_date_hour(first_launches(spark, tables_dir))
+    return reports.dau_by_date_hour(first_launch_times(spark, tables_dir))
 
 
 def dau_hour_map(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
-    return reports.dau_hour_map(first_launches(spark, tables_dir), day)
+    return reports.dau_hour_map(first_launch_times(spark, tables_dir), day)
 
 
 def dau_total_report(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY,
                      name: str = reports.DEFAULT_TOTAL_NAME) -> DataFrame:
-    return reports.dau_total_report(first_launches(spark, tables_dir), day, name)
+    return reports.dau_total_report(first_launch_times(spark, tables_dir), day, name)
 
 
 def dau_hours_vs_yesterday(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
-    return reports.dau_hours_vs_yesterday(first_launches(spark, tables_dir), day)
+    return reports.dau_hours_vs_yesterday(first_launch_times(spark, tables_dir), day)
 
 
 def dau_hours_vs_yesterday_all_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.dau_hours_vs_yesterday_all_dates(first_launches(spark, tables_dir))
+    return reports.dau_hours_vs_yesterday_all_dates(first_launch_times(spark, tables_dir))
 
 
 def dau_hours_report_json(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
-    return reports.dau_hours_report_json(first_launches(spark, tables_dir), day)
+    return reports.dau_hours_report_json(first_launch_times(spark, tables_dir), day)
 
 
 def dau_approx_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def report_request_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     validated = requests.validate_requests(read_table(spark, tables_dir, "report_requests"))
-    return requests.answer_requests(validated, first_launches(spark, tables_dir))
+    return requests.answer_requests(validated, first_launch_times(spark, tables_dir))
 
 
 # DuckDB SQL stating the same results, over the raw tables registered as views; the tests compare against it.

@@ -84,7 +84,7 @@ def mock_dau_totals(spark: SparkSession, runs: DataFrame, weights: DataFrame, ru
     from shopstream.plans import activity, intake
 
     logs = write_mock_logs(spark, runs, weights, f"{run_root}/logs")
-    accepted = intake.run_intake(spark, mock_requests(logs), f"{run_root}/intake")
+    accepted = intake.run_intake(spark, mock_requests(logs), f"{run_root}/intake", 0)
     dau = activity.build_daily_dau(spark, accepted_as_log_records(accepted), f"{run_root}/seen",
                                    f"{run_root}/dau", f"{run_root}/rejects")
     return reports.dau_total_all_dates(dau)

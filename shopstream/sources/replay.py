@@ -1,24 +1,29 @@
 """Replaying a stored table as a file stream.
 
-A landed table is written once, range-partitioned on an order column into ``chunks``
-files, each sorted.  The files' modification times are then set in chunk order, so a
-file-stream reader with ``maxFilesPerTrigger=1`` sees the rows in order, one chunk per
-micro-batch.  Range bounds come from Spark's sampling; no rows pass through the driver.
+A landed table is written once, range-partitioned on an order column into files of about
+``ROWS_PER_FILE`` rows, each sorted.  The files' modification times are then set in order, so a
+file-stream reader sees earlier rows in earlier micro-batches, with several files in each.  Range bounds come from Spark's sampling; no rows pass through the driver.
 """
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.sql import DataFrame
 
 
-def stage_as_files(df: DataFrame, order_col: str, root: str, chunks: int, fmt: str = "parquet") -> int:
-    """Write ``df`` to ``root`` as ordered chunk files; returns the number of files.
+ROWS_PER_FILE = 20_000
+
+
+def stage_as_files(df: DataFrame, order_col: str, root: str, fmt: str = "parquet",
+                   rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Write ``df`` to ``root`` as ordered files; returns their number.
 
     Rows with a null ``order_col`` sort first.
     """
-    df.repartitionByRange(chunks, order_col).sortWithinPartitions(order_col) \
+    files = max(1, math.ceil(df.count() / rows_per_file))
+    df.repartitionByRange(files, order_col).sortWithinPartitions(order_col) \
         .write.format(fmt).save(root)
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm

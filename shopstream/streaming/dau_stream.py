@@ -10,8 +10,8 @@ Per micro-batch ``n``:
 3. keep the earliest remaining launch per (log_date, mid) - a later batch never
    replaces a row an earlier batch emitted, and rows are never dropped for lateness;
 4. write the kept rows to the DAU table under ``log_date=<d>/batch_id=<n>``, add their
-   keys to the seen set under ``batch_id=<n>``, record parsed / unseen / kept counts,
-   and refresh the daily totals of the dates the batch touched.
+   keys to the seen set under ``batch_id=<n>``, and record parsed / unseen / kept counts and
+   what the batch adds to each hour's total.
 
 Every write replaces only batch ``n``'s partitions and reads only batches ``< n``, so a
 replayed batch after a failure or restart produces the same files again.
@@ -35,12 +35,11 @@ from shopstream.functions import timefn
 from shopstream.operators import dedup, launches, reports
 from shopstream.sources import dautable, seenset
 from shopstream.sources.fs import path_exists
-from shopstream.sources.tables import spread_for_parsing
 from shopstream.streaming import common
 
 SEEN_STREAM_SCHEMA = "member string, set_key string, batch_id bigint"
 COUNTS_SCHEMA = "parsed bigint, unseen bigint, kept bigint, batch_id bigint"
-TOTALS_SCHEMA = "dau bigint, log_date date"
+HOURS_SCHEMA = "log_date date, log_hour string, dau bigint, batch_id bigint"
 IMPORT_BATCH = -1
 
 
@@ -52,17 +51,22 @@ class DauStreamLayout:
         self.dau = f"{self.root}/dau"
         self.seen = f"{self.root}/seen"
         self.counts = f"{self.root}/counts"
-        self.totals = f"{self.root}/totals"
+        self.hours = f"{self.root}/hours"
+        self.imported = f"{self.root}/seen_imported"
         self.quarantine = f"{self.root}/quarantine"
         self.checkpoint = f"{self.root}/_checkpoint"
 
 
 def import_seen_set(spark: SparkSession, seen_pairs: DataFrame, layout: DauStreamLayout) -> None:
-    """Store the starting seen set (``set_key, member``) once, before the first batch."""
-    if path_exists(spark, layout.seen):
+    """Store the starting seen set (``set_key, member``) once, before the first batch.
+
+    An import that was cut short is done again: only a finished one leaves its mark.
+    """
+    if path_exists(spark, layout.imported):
         return
     pairs = seen_pairs.select("set_key", "member").dropDuplicates(["set_key", "member"])
     common.write_batch(pairs.select("member", "set_key"), layout.seen, IMPORT_BATCH, ["set_key"])
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(layout.imported)
 
 
 def _seen_before(spark: SparkSession, layout: DauStreamLayout, keys: list[str], batch_id: int) -> DataFrame:
@@ -73,24 +77,13 @@ def _seen_before(spark: SparkSession, layout: DauStreamLayout, keys: list[str],
         .select("set_key", "member")
 
 
-def _batch_days(valid: DataFrame) -> list[_dt.date]:
-    """The calendar days present in one micro-batch (a handful of values)."""
-    return [r[0] for r in valid.select("log_date").distinct().collect()]
-
-
-def refresh_totals(spark: SparkSession, layout: DauStreamLayout, days: list[_dt.date], batch_id: int) -> None:
-    """Recount the DAU rows of ``days`` (batches up to ``batch_id``) and replace those
-    days' totals."""
-    if not days or not path_exists(spark, layout.dau):
-        return
-    rows = spark.read.schema(dautable.DAU_STREAM_TABLE_SCHEMA).parquet(layout.dau) \
-        .where(F.col("log_date").isin(days) & (F.col("batch_id") <= F.lit(batch_id)))
-    reports.dau_total_all_dates(rows).select("dau", "log_date").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("log_date").parquet(layout.totals)
+def _batch_days(valid: DataFrame) -> list[str]:
+    """The calendar days present in one micro-batch (a handful of values), as ``yyyy-MM-dd``."""
+    return [r[0] for r in valid.select(F.col("log_date").cast("string")).distinct().collect()]
 
 
 def first_launch_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: DauStreamLayout,
-                       tz: str = "UTC", with_totals: bool = True) -> None:
+                       tz: str = "UTC") -> None:
     """Process one micro-batch of topic records (see the module docstring).
 
     The parsed batch, its unseen launches and its kept rows are cached for the length of
@@ -103,17 +96,18 @@ def first_launch_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lay
         return cached[-1]
 
     try:
-        classified = keep(launches.classify_startup_records(spread_for_parsing(batch)))
+        classified = keep(launches.classify_dated_launches(batch, tz))
         common.write_batch(classified.where(F.col("reason").isNotNull())
                            .select("bus_partition", "bus_offset", "value", "reason"),
                            layout.quarantine, batch_id)
-        valid = launches.with_date_hour(classified.where(F.col("reason").isNull()).drop("reason"), tz)
+        valid = classified.where(F.col("reason").isNull()).drop("reason")
         days = _batch_days(valid)
-        seen = _seen_before(spark, layout, [f"dau:{d.isoformat()}" for d in days], batch_id)
+        seen = _seen_before(spark, layout, [f"dau:{d}" for d in days], batch_id)
         unseen = keep(dedup.unseen_by_log_date(valid, seen))
         kept = keep(dedup.daily_first_launch(unseen))
         common.write_batch(kept.select(*[c for c in dedup.DAU_COLUMNS if c != "log_date"], "log_date"),
                            layout.dau, batch_id, ["log_date"])
+        common.write_batch(reports.dau_by_date_hour(kept).coalesce(1), layout.hours, batch_id)
         counts = (valid.count(), unseen.count(), kept.count())
         # Last: writing the seen-set path makes Spark re-cache every plan that reads it.
         common.write_batch(seenset.first_launch_pairs(kept).select("member", "set_key"),
@@ -123,26 +117,28 @@ def first_launch_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lay
     finally:
         for df in cached:
             df.unpersist()
-    if with_totals:
-        refresh_totals(spark, layout, days, batch_id)
 
 
 def start_first_launch_stream(spark: SparkSession, records: DataFrame, seen_pairs: DataFrame, root: str,
-                              trigger: dict | None = None, tz: str = "UTC", with_totals: bool = True) -> StreamingQuery:
-    """Start the streaming DAU build over a stream of topic records; ``with_totals``
-    keeps the per-date totals table up to date after each batch."""
+                              trigger: dict | None = None, tz: str = "UTC") -> StreamingQuery:
+    """Start the streaming DAU build over a stream of topic records."""
     session.configure(spark)
     layout = DauStreamLayout(root)
     import_seen_set(spark, seen_pairs, layout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first_launch_batch(spark, batch, batch_id, layout, tz, with_totals)
+        first_launch_batch(spark, batch, batch_id, layout, tz)
 
     return common.start(records, handle, layout.checkpoint, trigger)
 
 
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows at ``path``; none before the first batch has written any."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def read_stream_dau(spark: SparkSession, root: str) -> DataFrame:
-    return dautable.read_dau_table(spark, DauStreamLayout(root).dau, streamed=True)
+    return _stored(spark, DauStreamLayout(root).dau, dautable.DAU_STREAM_TABLE_SCHEMA).select(*dedup.DAU_COLUMNS)
 
 
 def read_stage_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -150,8 +146,14 @@ def read_stage_counts(spark: SparkSession, root: str) -> DataFrame:
         .select("batch_id", "parsed", "unseen", "kept")
 
 
+def read_hourly_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Running totals ``log_date, log_hour, dau``: what the batches so far have added."""
+    hours = _stored(spark, DauStreamLayout(root).hours, HOURS_SCHEMA)
+    return hours.groupBy("log_date", "log_hour").agg(F.sum("dau").alias("dau"))
+
+
 def read_daily_totals(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(TOTALS_SCHEMA).parquet(DauStreamLayout(root).totals).select("log_date", "dau")
+    return read_hourly_totals(spark, root).groupBy("log_date").agg(F.sum("dau").alias("dau"))
 
 
 def read_seen(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +168,7 @@ def literal_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout:
     ``clock`` ``bus_ts`` takes the clock day as the UTC date of the batch's latest bus
     time, so a replay sees the days the live run saw; ``now`` uses the current date.
     """
-    valid = launches.valid_launches(spread_for_parsing(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = launches.dated_only(launches.valid_launches(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if clock == "now":
             as_of = _dt.datetime.now(_dt.timezone.utc).date()
