@@ -85,6 +85,7 @@ def _anchor_place(segment: bytes, length: int) -> int:
 
 def _repeated_starts(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Sort the suffixes of some segments; the runs of starts in each whose string occurs again."""
+    rows = rows.drop_duplicates(["anchor", "content"])  # a repeated row's text was read more than once
     rows = rows.loc[rows.index.repeat(np.minimum(rows["copies"], 2))].reset_index(drop=True)
     data = np.frombuffer(b"".join(rows["bytes"]), np.uint8)
     sizes = rows["bytes"].map(len).to_numpy()
@@ -144,8 +145,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(cut, pa.binary())], names=[*columns, "bytes"])
 
     cut = (texts.join(wanted, "doc").select("text", "segments")
-           .mapInArrow(read, "anchor bigint, content bigint, copies bigint, parts bigint, bytes binary")
-           .dropDuplicates(["anchor", "content"]))
+           .mapInArrow(read, "anchor bigint, content bigint, copies bigint, parts bigint, bytes binary"))
     tasks = max(1, math.ceil((kinds.count()) / SEGMENTS_PER_TASK))
     task = F.when(F.col("parts") > 1, F.xxhash64("anchor", "part")).otherwise(F.pmod(F.xxhash64("anchor"), F.lit(tasks)))
     cut = cut.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("task", task)

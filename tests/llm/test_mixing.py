@@ -50,10 +50,10 @@ def test_targets_takes_and_positions(spark):
     found = mixing.mix_sources(docs).select("row.*", "*").drop("row")
     found = found.toDF("doc_id", "text", "source", "given_size", "size", "source_size", "target", "taken", "positions").toPandas()
     assert len(found) == len(rows)
-    sizes = found.fillna({"source": "\0"}).groupby("source")["size"].sum()
-    wanted = targets({None if s == "\0" else s: int(n) for s, n in sizes.items()}, 1.5)
-    for source, group in found.fillna({"source": "\0"}).groupby("source"):
-        target = wanted[None if source == "\0" else source]
+    sizes = found.fillna({"source": "none"}).groupby("source")["size"].sum()
+    wanted = targets({None if s == "none" else s: int(n) for s, n in sizes.items()}, 1.5)
+    for source, group in found.fillna({"source": "none"}).groupby("source"):
+        target = wanted[None if source == "none" else source]
         assert group["target"].iloc[0] == pytest.approx(target)
         assert abs(group["taken"].sum() - target) <= 20
         assert (group["taken"] <= 2 * group["size"]).all()
