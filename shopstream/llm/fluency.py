@@ -25,11 +25,25 @@ from pyspark.sql import functions as F
 from shopstream.llm import corpus, hashing
 from shopstream.llm.languages import held_out
 
-BYTES_PER_CHUNK = 16 << 20
+BYTES_PER_CHUNK = 8 << 20
 KEYS_PER_SHARD = 1_500_000
 BYTES_PER_KEY = 8  # of text: about as many words and pairs of a chunk are distinct
 END = np.uint64(0x5851F42D4C957F2D)
-_KEY, _COUNT = np.dtype("<u8"), np.dtype("<i8")
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Unsigned integers in as many bytes each as the greatest needs, the lowest byte first."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]).tobytes()
+
+
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` integers in ``data``."""
+    values = np.zeros((n, 8), np.uint8)
+    if n:
+        width = len(data) // n
+        values[:, :width] = np.frombuffer(data, np.uint8).reshape(n, width)
+    return values.view("<u8").ravel().astype(np.uint64)
 
 
 def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,43 +107,61 @@ class Automaton:
         return np.log10(chance), single
 
 
+def _by_shard(keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Sorted keys and their counts, cut by the ``shards`` equal parts of the range of keys.
+
+    Keys are stored as the steps from one to the next, which are far smaller.
+    """
+    shard = _shard_of(keys, shards)
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), np.diff(shard) > 0)))
+    steps = keys.copy()
+    steps[1:] -= keys[:-1]
+    steps[first] = keys[first] - _shard_start(shard[first], shards)
+    cuts = list(zip(first, np.append(first[1:], len(keys))))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(shard[first]), pa.array([int(b - a) for a, b in cuts], pa.int64()),
+         pa.array([packed(steps[a:b]) for a, b in cuts], pa.binary()),
+         pa.array([packed(counts[a:b]) for a, b in cuts], pa.binary())], names=["shard", "n", "keys", "counts"])
+
+
+SHARD_SCHEMA = "shard bigint, n bigint, keys binary, counts binary"
+
+
+def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return (keys >> np.uint64(65 - shards.bit_length())).astype(np.int64) if shards > 1 else np.zeros(len(keys), np.int64)
+
+
+def _shard_start(shard: np.ndarray, shards: int) -> np.ndarray:
+    return shard.astype(np.uint64) << np.uint64(65 - shards.bit_length()) if shards > 1 else np.zeros(len(shard), np.uint64)
+
+
+def _shard_rows(rows: pd.DataFrame, shards: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The keys and the counts of each row of a shard."""
+    start = _shard_start(rows["shard"].to_numpy()[:1], shards)[0]
+    keys = [np.cumsum(unpacked(k, n), dtype=np.uint64) + start for k, n in zip(rows["keys"], rows["n"])]
+    return keys, [unpacked(c, n).astype(np.int64) for c, n in zip(rows["counts"], rows["n"])]
+
+
 def _training_totals(docs: DataFrame, shards: int) -> tuple[int, int]:
     """How many tokens the rows of ``docs`` (``text``) have, and how many different ones."""
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts = np.unique(word_keys(batch["text"])[0], return_counts=True)
-            yield _by_shard(keys, counts, shards)
+            yield _by_shard(*np.unique(word_keys(batch["text"])[0], return_counts=True), shards)
 
     def merged(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = np.unique(np.frombuffer(b"".join(rows["keys"]), _KEY))
-        tokens = sum(int(np.frombuffer(c, _COUNT).sum()) for c in rows["counts"])
-        return pd.DataFrame({"tokens": [tokens], "different": [len(keys)]})
+        keys, counts = _shard_rows(rows, shards)
+        return pd.DataFrame({"tokens": [int(sum(c.sum() for c in counts))], "different": [len(np.unique(np.concatenate(keys)))]})
 
-    found = (docs.mapInArrow(distinct, "shard bigint, keys binary, counts binary").groupBy("shard")
+    found = (docs.mapInArrow(distinct, SHARD_SCHEMA).groupBy("shard")
              .applyInPandas(merged, "tokens bigint, different bigint").agg(F.sum("tokens"), F.sum("different")).first())
     return found[0] or 0, found[1] or 0
 
 
-def _by_shard(keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Sorted keys and their counts, cut by the ``shards`` equal parts of the range of keys."""
-    shard = (keys >> np.uint64(64 - shards.bit_length() + 1)).astype(np.int64) if shards > 1 else np.zeros(len(keys), np.int64)
-    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), np.diff(shard) > 0)))
-    cuts = list(zip(first, np.append(first[1:], len(keys))))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(shard[first]), pa.array([keys[a:b].astype(_KEY).tobytes() for a, b in cuts], pa.binary()),
-         pa.array([counts[a:b].astype(_COUNT).tobytes() for a, b in cuts], pa.binary())], names=["shard", "keys", "counts"])
-
-
-def _chunk_keys(texts: pd.Series, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens, text starts, the sorted different keys of words and pairs, and their counts in training texts."""
+def _chunk_tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens, text starts, pairs, and the sorted different keys of both."""
     tokens, starts = word_keys(pa.array(texts, pa.large_string()))
     pairs = pair_keys(tokens, starts)
-    learned = np.repeat(learned, np.diff(starts))
-    keys = np.unique(np.concatenate((tokens, pairs)))
-    known, times = np.unique(np.concatenate((tokens[learned], pairs[learned])), return_counts=True)
-    counts = np.zeros(len(keys), np.int64)
-    counts[np.searchsorted(keys, known)] = times
-    return tokens, starts, keys, counts
+    return tokens, starts, pairs, np.union1d(np.unique(tokens), np.unique(pairs))
 
 
 def score_texts(docs: DataFrame, learn_from: Column, *, failure: float = 0.9) -> DataFrame:
@@ -149,28 +181,34 @@ def score_texts(docs: DataFrame, learn_from: Column, *, failure: float = 0.9) ->
     rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
 
     def asked(chunk: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        _, _, keys, counts = _chunk_keys(rows["text"], rows["learned"].to_numpy())
+        found, starts, pairs, keys = _chunk_tokens(rows["text"])
+        learned = np.repeat(rows["learned"].to_numpy(), np.diff(starts))
+        counts = np.zeros(len(keys), np.int64)
+        for some in (found, pairs):
+            known, times = np.unique(some[learned], return_counts=True)
+            counts[np.searchsorted(keys, known)] += times
         return _by_shard(keys, counts, shards).to_pandas().assign(chunk=chunk[0])
 
     def answered(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.frombuffer(k, _KEY) for k in rows["keys"]]
+        keys, counts = _shard_rows(rows, shards)
         every, place = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(place, np.frombuffer(b"".join(rows["counts"]), _COUNT), len(every)).astype(_COUNT)[place]
-        ends = np.cumsum([len(k) for k in keys])
-        return rows[["chunk", "shard"]].assign(totals=[t.tobytes() for t in np.split(totals, ends[:-1])])
+        totals = np.bincount(place, np.concatenate(counts), len(every)).astype(np.int64)[place]
+        ends = np.cumsum(rows["n"].to_numpy())
+        return rows[["chunk", "shard", "n"]].assign(totals=[packed(t) for t in np.split(totals, ends[:-1])])
 
     def scored(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        found, starts, keys, _ = _chunk_keys(rows["text"], rows["learned"].to_numpy())
-        totals = np.frombuffer(b"".join(answers.sort_values("shard")["totals"]), _COUNT)
+        found, starts, _, keys = _chunk_tokens(rows["text"])
+        answers = answers.sort_values("shard")
+        totals = np.concatenate([unpacked(t, n) for t, n in zip(answers["totals"], answers["n"])]).astype(np.int64)
         weights, single = Automaton(keys, totals, tokens, distinct, failure).traverse(found, starts)
         base = np.log10((single + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        sums = [np.add.reduceat(x, starts[:-1]) for x in (single > 0, base, weights)]
+        sums = [np.add.reduceat(x, starts[:-1]) for x in ((single > 0).astype(np.int64), base, weights)]
         return pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "learned": rows["learned"], "n_tokens": np.diff(starts),
-                             "n_known": sums[0].astype(np.int64), "train_tokens": tokens, "base_score": sums[1], "score": sums[2]})
+                             "n_known": sums[0], "train_tokens": tokens, "base_score": sums[1], "score": sums[2]})
 
     # Both uses of the chunks' texts read the same shuffle.
-    answers = (rows.groupBy("chunk").applyInPandas(asked, "shard bigint, keys binary, counts binary, chunk bigint")
-               .groupBy("shard").applyInPandas(answered, "chunk bigint, shard bigint, totals binary"))
+    answers = (rows.groupBy("chunk").applyInPandas(asked, SHARD_SCHEMA + ", chunk bigint")
+               .groupBy("shard").applyInPandas(answered, "chunk bigint, shard bigint, n bigint, totals binary"))
     return rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
         scored, "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
