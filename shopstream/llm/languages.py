@@ -8,7 +8,7 @@ known.  A text's language is the one with the highest sum over its words.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,34 +26,41 @@ _LONGEST = 5
 
 @dataclass
 class LanguageModel:
-    """Log frequencies for each language, by word and by character n-gram."""
+    """Log frequencies in each language (columns of ``table``) of words and of character n-grams.
+
+    ``words`` and ``grams`` give the row of each.
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]
+    grams: dict[str, int]
+    table: np.ndarray
 
-    def word_score(self, word: str) -> np.ndarray:
-        """Log frequencies of a lower-case word made of letters only."""
+    def rows_of(self, word: str) -> list[int]:
+        """The rows to average for a lower-case word of letters: its own, or those of its longest known n-grams."""
         known = self.words.get(word)
         if known is not None:
-            return known
+            return [known]
         padded = f" {word} "
         for n in range(_LONGEST, 0, -1):
             found = [self.grams[g] for i in range(len(padded) - n + 1) if (g := padded[i:i + n]) in self.grams]
             if found:
-                return np.mean(found, axis=0, dtype=np.float32)
-        return np.zeros(len(self.languages), np.float32)
+                return found
+        return [-1]  # the last row is neutral
 
+    def word_score(self, word: str) -> np.ndarray:
+        """Log frequencies of a lower-case word made of letters only."""
+        return self.table[self.rows_of(word)].mean(axis=0)
 
-def _log_frequencies(counts: dict[str, Counter], languages: list[str]) -> dict[str, np.ndarray]:
-    """For each key its log frequency in every language, half a count where it wasn't seen."""
-    at = {language: i for i, language in enumerate(languages)}
-    totals = np.array([sum(counts[language].values()) + 1.0 for language in languages])
-    table = defaultdict(lambda: np.full(len(languages), 0.5))
-    for language, found in counts.items():
-        for key, count in found.items():
-            table[key][at[language]] = count
-    return {key: np.log(row / totals).astype(np.float32) for key, row in table.items()}
+
+def _log_frequencies(counts: dict[str, Counter], languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
+    """A row for each key with its log frequency in every language, half a count where it wasn't seen."""
+    keys = {key: row for row, key in enumerate(sorted(set().union(*counts.values())))}
+    table = np.full((len(keys), len(languages)), 0.5)
+    for column, language in enumerate(languages):
+        found = counts[language]
+        table[[keys[key] for key in found], column] = list(found.values())
+    return keys, np.log(table / [sum(counts[language].values()) + 1.0 for language in languages])
 
 
 def learn_languages(docs: DataFrame, *, texts_per_language: int = 2_000, words_per_language: int = 20_000,
@@ -68,7 +75,7 @@ def learn_languages(docs: DataFrame, *, texts_per_language: int = 2_000, words_p
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        return LanguageModel([], {}, {})
+        return LanguageModel([], {}, {}, np.zeros((1, 0), np.float32))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, texts_per_language / n)])
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) / 1_000_000
     read = labelled.where(draw < F.element_at(share, F.col("lang")))
@@ -88,7 +95,9 @@ def learn_languages(docs: DataFrame, *, texts_per_language: int = 2_000, words_p
                 for i in range(len(padded) - n + 1):
                     grams[lang][padded[i:i + n]] += count
     languages = sorted(kept)
-    return LanguageModel(languages, _log_frequencies(kept, languages), _log_frequencies(grams, languages))
+    (word_rows, word_table), (gram_rows, gram_table) = (_log_frequencies(c, languages) for c in (kept, grams))
+    table = np.concatenate((word_table, gram_table, np.zeros((1, len(languages))))).astype(np.float32)
+    return LanguageModel(languages, word_rows, {g: len(word_rows) + row for g, row in gram_rows.items()}, table)
 
 
 class _SeenWords(dict):
@@ -98,15 +107,24 @@ class _SeenWords(dict):
         super().__init__()
         self.model, self.most = model, most
         self.scores = np.zeros((most + 1, len(model.languages)), np.float32)
+        self.new: list[tuple[int, list[int]]] = []
 
     def __missing__(self, word: str) -> int:
-        letters = _NOT_LETTERS.sub("", word).lower()
+        letters = (word if word.isalpha() else _NOT_LETTERS.sub("", word)).lower()
         row = len(self) + 1 if letters else 0
         if row:
-            self.scores[row] = self.model.word_score(letters)
+            self.new.append((row, self.model.rows_of(letters)))
         self[word] = row
         return row
 
+    def _score_new(self) -> None:
+        """Average the rows of all words met since the last call at once."""
+        sizes = np.array([len(rows) for _, rows in self.new])
+        parts = self.model.table[[row for _, rows in self.new for row in rows]]
+        sums = np.add.reduceat(parts, np.cumsum(sizes) - sizes, axis=0)
+        self.scores[[row for row, _ in self.new]] = sums / sizes[:, None]
+        self.new = []
+
     def total(self, text: str) -> np.ndarray | None:
         """The sum of the scores of a text's words; None if it has no letter."""
         total, lettered = np.zeros(len(self.model.languages)), False
@@ -116,6 +134,8 @@ class _SeenWords(dict):
             if len(self) + len(part) >= self.most:
                 self.clear()
             rows = np.fromiter(map(self.__getitem__, part), np.int64, len(part))
+            if self.new:
+                self._score_new()
             lettered = lettered or bool(rows.any())
             total += self.scores[rows].sum(axis=0, dtype=float)
         return total if lettered else None
@@ -142,7 +162,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
                 found.append((model.languages[best], float(share[best] / share.sum())))
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    return identify(text)
+    return identify.asNondeterministic()(text)  # else a filter on the result has it computed twice
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
