@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -115,14 +116,16 @@ def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> Data
 
 
 def nearest_neighbours(table: DataFrame, *, id_column: str = "vec_id", vector_column: str = "embedding", query_step: int = 100,
-                       k: int = 10, trees: int = 12, leaf_size: int = 100, candidates: int = 10_000,
+                       k: int = 10, trees: int = 12, leaf_size: int = 100, share: float = 0.8, candidates: int = 10_000,
                        sample_rows: int = 50_000) -> DataFrame:
     """The ``k`` nearest others of every row whose id is divisible by ``query_step``.
 
     Returns ``query_id, rank, vec_id, score``: score is the Euclidean distance in double precision,
     ties go to the smaller id.  The forest is grown on about ``sample_rows`` vectors; all vectors are
-    indexed.  A query looks through leaves with about ``candidates`` vectors together, each tree
-    counted; a table with fewer is searched whole.
+    indexed.  A query looks through leaves that together hold ``share`` times as many vectors as the
+    table, each tree counted, and ``candidates`` at least; a table with fewer is searched whole.  The
+    share decides the recall: vectors without clusters need much of the table for nine in ten true
+    neighbours, clustered ones far less.
 
     Unusable vectors (see ``usable_vectors``), vectors of another length than most and rows without an
     id take no part.  Of a repeated id with equal vectors one counts.  Equal vectors are indexed
@@ -147,7 +150,7 @@ def nearest_neighbours(table: DataFrame, *, id_column: str = "vec_id", vector_co
     sample = distinct.where(draw < math.ceil(1_000_000 * sample_rows / total)).select("vector").toPandas()
     sample = np.stack(sample["vector"].to_numpy()).astype(np.float32) if len(sample) else np.zeros((1, lengths["length"]), np.float32)
     forest = grow_forest(sample, trees, max(4, math.ceil(leaf_size * len(sample) / total)))
-    share = candidates / total if candidates < total else float("inf")
+    share = max(share, candidates / total) if candidates < total else float("inf")
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -175,7 +178,7 @@ def nearest_neighbours(table: DataFrame, *, id_column: str = "vec_id", vector_co
     queries = queries.withColumn("part", F.explode(F.sequence(F.lit(0), in_parts - 1))).withColumn("task", task)
 
     def ranked(queries: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        best: dict[int, dict[int, float]] = defaultdict(dict)
         members = {key: rows for key, rows in index.groupby(["leaf", "part"])} if len(queries) else {}
         for key, asking in queries.groupby(["leaf", "part"]):
             if key not in members:
@@ -185,8 +188,10 @@ def nearest_neighbours(table: DataFrame, *, id_column: str = "vec_id", vector_co
             for query_id, vector in zip(asking["vec_id"], asking["vector"]):
                 distance = np.sqrt(np.square(vectors - np.asarray(vector, np.float64)).sum(axis=1))
                 edge = np.partition(distance, k)[k] if len(distance) > k + 1 else np.inf
-                near = [(distance[i], other) for i in np.flatnonzero(distance <= edge) for other in ids[i] if other != query_id]
-                found += [(query_id, other, score) for score, other in heapq.nsmallest(k, near)]
+                best[query_id].update((other, distance[i]) for i in np.flatnonzero(distance <= edge)
+                                      for other in ids[i] if other != query_id)
+        found = [(query_id, other, score) for query_id, near in best.items()
+                 for score, other in heapq.nsmallest(k, ((d, i) for i, d in near.items()))]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     found = queries.groupBy("task").cogroup(index.groupBy("task")).applyInPandas(
