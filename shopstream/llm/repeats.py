@@ -5,13 +5,16 @@ the short run with the smallest hash is its anchor; equal strings have equal anc
 suffixes are dealt out by anchor.  A stretch of neighbouring starts with one anchor is a segment.  Only
 segments whose anchor occurs again are sorted, and equal ones once (with a second copy to meet), so
 a passage in very many texts costs no more than one in two.
+
+An anchor can stand in very many different segments, such as a short line with other text around it
+each time.  The strings of such segments are told apart by digests of their own and counted one by one.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,6 +31,7 @@ ANCHOR_BYTES = 32
 _PLACE = np.uint64((1 << 24) - 1)
 PIECE_BYTES = 1 << 20
 SEGMENTS_PER_TASK = 8_000
+RUNS = "anchor bigint, content bigint, `from` bigint, `to` bigint"
 SPANS = ArrayType(StructType().add("start", LongType()).add("stop", LongType()))
 
 
@@ -76,13 +80,6 @@ def _text_segments(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(found, "doc bigint, first bigint, last bigint, anchor bigint, content bigint")
 
 
-def _anchor_place(segment: bytes, length: int) -> int:
-    """Where the anchor of a segment lies, which is that of its first string."""
-    data = np.frombuffer(segment, np.uint8)[:length]
-    at = np.arange(length - ANCHOR_BYTES + 1)
-    return int((hashing.range_hashes(hashing.prefix_hashes(data), at, at + ANCHOR_BYTES) & ~_PLACE).argmin())
-
-
 def _repeated_starts(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Sort the suffixes of some segments; the runs of starts in each whose string occurs again."""
     rows = rows.drop_duplicates(["anchor", "content"])  # a repeated row's text was read more than once
@@ -94,12 +91,6 @@ def _repeated_starts(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     wanted[begins] += 1
     np.add.at(wanted, begins + sizes - length + 1, -1)
     wanted = np.cumsum(wanted)[:-1] > 0
-    split = rows["parts"].to_numpy() > 1
-    if split.any():  # starts at other distances from the anchor are another task's
-        of = np.repeat(np.arange(len(rows)), sizes)
-        places = np.array([_anchor_place(b, length) if n > 1 else 0 for b, n in zip(rows["bytes"], rows["parts"])])
-        distance = np.arange(len(data)) - begins[of] - places[of]
-        wanted &= distance % rows["parts"].to_numpy()[of] == rows["part"].to_numpy()[of]
     order = sort_suffixes(data, wanted, length)
     again = np.flatnonzero(common_prefixes(data, order, length) == length)
     repeated = np.zeros(len(data), bool)
@@ -115,6 +106,52 @@ def _repeated_starts(rows: pd.DataFrame, length: int) -> pd.DataFrame:
                          "from": at[first] - begins[row], "to": at[last] - begins[row]}).drop_duplicates()
 
 
+def _read_segments(texts: DataFrame, kinds: DataFrame, cut: Callable[[bytes, dict], pa.RecordBatch], schema: str) -> DataFrame:
+    """What ``cut`` makes of each text that holds the first of some kinds of segments, and of those segments."""
+    wanted = kinds.groupBy("at.doc").agg(F.collect_list(F.struct(
+        "anchor", "content", "copies", F.col("at.first").alias("first"), F.col("at.last").alias("last"))).alias("segments"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, segments in zip(batch["text"], batch["segments"]):
+                yield cut(text.as_py().encode(), segments.as_py())
+
+    return texts.join(wanted, "doc").select("text", "segments").mapInArrow(read, schema)
+
+
+def _sorted_runs(texts: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
+    """``anchor, content, from, to``: runs of repeated starts, found by sorting the suffixes of all segments of an anchor."""
+    def cut(data: bytes, segments: list[dict]) -> pa.RecordBatch:
+        columns = {c: pa.array([s[c] for s in segments], pa.int64()) for c in ("anchor", "content", "copies")}
+        found = pa.array([data[s["first"]:s["last"] + length] for s in segments], pa.binary())
+        return pa.RecordBatch.from_arrays([*columns.values(), found], names=[*columns, "bytes"])
+
+    tasks = max(1, math.ceil(kinds.count() / SEGMENTS_PER_TASK))
+    rows = _read_segments(texts, kinds, cut, "anchor bigint, content bigint, copies bigint, bytes binary")
+    return (rows.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task"))
+            .applyInPandas(lambda rows: _repeated_starts(rows, length), RUNS))
+
+
+def _counted_runs(texts: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
+    """The same for anchors with very many segments: every string is met by its digest only."""
+    def cut(data: bytes, segments: list[dict]) -> pa.RecordBatch:
+        sizes = [s["last"] - s["first"] + 1 for s in segments]
+        columns = {c: pa.array(np.repeat(np.array([s[c] for s in segments], np.int64), sizes)) for c in ("anchor", "content", "copies")}
+        at = pa.array(np.concatenate([np.arange(n) for n in sizes]))
+        digests = pa.array([hashlib.blake2b(data[start:start + length], digest_size=16).digest()
+                            for s in segments for start in range(s["first"], s["last"] + 1)], pa.binary())
+        return pa.RecordBatch.from_arrays([*columns.values(), at, digests], names=[*columns, "at", "digest"])
+
+    strings = session.materialize(_read_segments(
+        texts, kinds, cut, "anchor bigint, content bigint, copies bigint, at bigint, digest binary"))
+    # Two places differ in their segment or in their place there; a repeated row's text was read more than once.
+    again = (F.max("copies") > 1) | (F.min("content") != F.max("content")) | (F.min("at") != F.max("at"))
+    again = strings.groupBy("digest").agg(again.alias("again")).where("again").select("digest")
+    # The starts of a segment are less than ``length`` apart, so that what its repeated strings cover has no gap.
+    return (strings.join(again, "digest").groupBy("anchor", "content")
+            .agg(F.min("at").alias("from"), F.max("at").alias("to")))
+
+
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """Every row of ``docs`` (``row``) with ``spans``: the bytes covered by repeated strings.
 
@@ -125,32 +162,20 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     rows = corpus.packed(docs, F.xxhash64(docs["doc_id"], docs["text"]).alias("doc"))
     texts = rows.select("doc", f"{corpus.ROW}.text").where(F.octet_length("text") >= length)
     found = _text_segments(texts, length)
-    anchors = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    anchors = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    anchors = anchors.select("anchor", (F.col("n") > SEGMENTS_PER_TASK).alias("frequent"))
     found = session.materialize(found.join(anchors, "anchor"))
 
     # Of equal segments one is read again for its bytes.
     kinds = found.groupBy("anchor", "content").agg(F.count("*").alias("copies"),
                                                    F.min(F.struct("doc", "first", "last")).alias("at"))
-    crowded = kinds.groupBy("anchor").agg(F.ceil(F.count("*") / SEGMENTS_PER_TASK).alias("parts")).where("parts > 1")
-    kinds = kinds.join(crowded, "anchor", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    wanted = kinds.groupBy("at.doc").agg(F.collect_list(F.struct(
-        "anchor", "content", "copies", "parts", F.col("at.first").alias("first"), F.col("at.last").alias("last"))).alias("segments"))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, wanted in zip(batch["text"], batch["segments"]):
-                data, wanted = text.as_py().encode(), wanted.as_py()
-                cut = [data[s["first"]:s["last"] + length] for s in wanted]
-                columns = {c: pa.array([s[c] for s in wanted], pa.int64()) for c in ("anchor", "content", "copies", "parts")}
-                yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(cut, pa.binary())], names=[*columns, "bytes"])
-
-    cut = (texts.join(wanted, "doc").select("text", "segments")
-           .mapInArrow(read, "anchor bigint, content bigint, copies bigint, parts bigint, bytes binary"))
-    tasks = max(1, math.ceil((kinds.count()) / SEGMENTS_PER_TASK))
-    task = F.when(F.col("parts") > 1, F.xxhash64("anchor", "part")).otherwise(F.pmod(F.xxhash64("anchor"), F.lit(tasks)))
-    cut = cut.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("task", task)
-    runs = cut.groupBy("task").applyInPandas(lambda rows: _repeated_starts(rows, length),
-                                             "anchor bigint, content bigint, `from` bigint, `to` bigint")
+    crowded = found.where("frequent").groupBy("anchor").agg(F.countDistinct("content").alias("n"))
+    crowded = session.materialize(crowded.where(F.col("n") > SEGMENTS_PER_TASK).select("anchor"))
+    if crowded.isEmpty():
+        runs = _sorted_runs(texts, kinds, length)
+    else:
+        runs = _sorted_runs(texts, kinds.join(crowded, "anchor", "left_anti"), length).unionByName(
+            _counted_runs(texts, kinds.join(crowded, "anchor"), length))
     runs = session.materialize(runs)
 
     spans = (found.join(runs, ["anchor", "content"])

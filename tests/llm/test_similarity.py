@@ -120,6 +120,27 @@ def test_repeated_strings(spark, monkeypatch, segments_per_task):
     assert repeats.repeated_spans(docs.limit(0), length).count() == 0
 
 
+def test_a_line_in_very_many_texts_does_not_fill_a_task(spark, monkeypatch):
+    sort = repeats._repeated_starts
+
+    def checked(rows, length):
+        assert len(rows) < 60, "a task got the segments of all texts"
+        return sort(rows, length)
+
+    monkeypatch.setattr(repeats, "SEGMENTS_PER_TASK", 20)
+    monkeypatch.setattr(repeats, "_repeated_starts", checked)
+    draw = random.Random(3)
+    around = ["".join(draw.choices("abcdefgh ", k=300)) for _ in range(160)]
+    line = " This line stands in all of the texts, and what stands around it is different in each of them, so it is not repeated. "
+    texts = [a + line + b for a, b in zip(around[::2], around[1::2])]
+    texts.append(texts[0][:320] + texts[1][320:])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in repeats.repeated_spans(docs).select("row.doc_id", "spans").collect()}
+    shared = 300 + len(line)
+    assert found.pop(0) == [(0, shared)] and found.pop(1) == [(300, shared + 300)] and found.pop(80) == [(0, shared + 300)]
+    assert not any(found.values())
+
+
 def exact(vectors, k, step=100):
     found = set()
     for query in vectors:
