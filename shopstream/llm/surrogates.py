@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shopstream import session
 from shopstream.llm import corpus
 
-# Given names that are recognized, by script and gender; surrogates come from the same list.
+# Given names that are recognized without a title or context, by script and gender; surrogates come from the same list.
 GIVEN_NAMES = {
     ("latin", "f"): ("Anna Alice Barbara Carmen Charlotte Claire Elena Elizabeth Emma Greta Hannah Helga Ingrid Isabelle "
                      "Jennifer Julia Katharina Laura Linda Lucia Maria Martina Mary Monika Nathalie Patricia Sabine "
@@ -39,11 +39,20 @@ _SYLLABLES = {"latin": ("ba be bor dal den dor fal gar hel kas kor lan len mar m
                         "ver vin wel zan").split(),
               "cyrillic": "бо бел вар гор дол зим кор кра лав лож мир мол нов пол руд сав сол тар фед чер".split()}
 
-_NAME = r"[^\W\d_a-zà-ÿа-я]\w*[^\W\d_]"
+# Words around a name that tell that it is a person's, whatever the name.
+_INTRODUCTIONS = ("[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут")
+_PERSONAL_VERBS = ("said|says|wrote|told|asked|replied|married|was born|lives in|sagte|schrieb|wurde geboren|a dit|est née?|"
+                   "dijo|nació|сказала?|написала?|родил(?:ся|ась)")
+# Capitalized words before such verbs that are no names of people.
+_NO_PERSON = ("The|This|That|These|Our|Their|His|Her|My|Der|Die|Das|Le|La|Les|El|Los|Las|"
+              r"\w+ (?:House|Court|Police|Bank|Ministry|Department|University|Company|Group|Council|Agency|Times|Post)")
+
+_NAME = r"(?:[A-Z]['’])?[^\W\d_a-zà-ÿа-я]\w*[^\W\d_]"
+_NEXT_NAME = rf"(?:-| (?:[A-ZА-Я]\. ?){{0,2}}(?:(?:van|von|de|del|der|den|la) ){{0,2}}){_NAME}"
 # What is looked for, the most specific first; the named group is the part that is replaced.
 _FINDER = re.compile("|".join((
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
-    r"(?:password|passwd|secret|token|api[_-]?key)\s{0,9}[=:]\s*[\"']?(?P<secret>[\w+/-]{8,})",
+    r"(?i:password|passwd|secret|token|api[_-]?key)\s{0,9}[=:]\s*[\"']?(?P<secret>[\w+/-]{8,})",
     r"\b(?P<access_key>AKIA[0-9A-Z]{16})\b",
     r"(?<![\w.])(?P<address>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)",
     r"\b(?P<account>[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?)\b",
@@ -51,14 +60,23 @@ _FINDER = re.compile("|".join((
     r"(?<![\w-])(?P<social>\d{3}-\d{2}-\d{4})(?![\w-])",
     r"(?<![\w+])(?P<phone>(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?|\d{3}[ .-](?=\d{3}[ .-]\d{4}\b))"
     r"\d{2,4}(?:[ .-]?\d{2,4}){1,4})(?!\w)",
-    rf"\b(?:{'|'.join(TITLES)})\.? (?P<titled>{_NAME})\b",
-    rf"\b(?P<given>{'|'.join(_GENDERS)}) (?P<family>{_NAME})\b",
+    rf"\b(?:(?:{'|'.join(TITLES)})\.? )+(?P<titled>{_NAME}(?:{_NEXT_NAME}){{0,2}})\b",
+    rf"\b(?P<listed>(?:{'|'.join(_GENDERS)})(?:{_NEXT_NAME}){{1,2}})\b",
+    rf"\b(?:{_INTRODUCTIONS}) (?P<introduced>{_NAME}(?:{_NEXT_NAME}){{0,2}})\b",
+    rf"\b(?!(?:{_NO_PERSON})\b)(?P<speaking>{_NAME}(?:{_NEXT_NAME}){{1,2}})(?= (?:{_PERSONAL_VERBS})\b)",
 )))
+_NAME_PART = re.compile(rf"\b{_NAME}")
 # Texts that can hold any of these; the others are passed on without a search.  The first character is
 # looked at before anything else, as this runs over every character of the corpus.
-_SUSPECT = (r"(?=[0-9@=:A-ZА-Я])(?:[0-9@]|[=:](?<=(?i:password|passwd|secret|token|api[_-]?key)\s{0,9}[=:])"
-            rf"|(?<!\w)(?:{'|'.join([*TITLES, *_GENDERS])})(?!\w))")
-_KEPT_FORM = {"titled": "family", "given": "given", "family": "family"}
+_SUSPECT = (r"(?=[0-9@=:A-ZÀ-ÞЁА-Я])(?:[0-9@]|[=:](?<=(?i:password|passwd|secret|token|api[_-]?key)\s{0,9}[=:])"
+            rf"|(?<!\w)(?:{'|'.join([*TITLES, *_GENDERS])})(?!\w)|(?<=(?:{_INTRODUCTIONS}) )"
+            rf"|[^\s.,;:!?]+ (?:{_PERSONAL_VERBS})(?!\w))")
+_PEOPLE = ("titled", "listed", "introduced", "speaking")
+
+
+def _name_kind(name: str) -> str:
+    """Listed given names have surrogates of their gender; all other names are treated as family names."""
+    return "given" if name in _GENDERS else "family"
 
 
 def _canonical(kind: str, value: str) -> str:
@@ -76,19 +94,20 @@ def _canonical(kind: str, value: str) -> str:
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and canonical value of all personal data in ``text``, in order.
 
-    A family name that stands with a title or a given name is found wherever it stands in the text.
+    Every part of a person's name is found wherever it stands in the text.
     """
     found = []
     for match in _FINDER.finditer(text):
-        for kind, value in match.groupdict().items():
-            if value:
-                of_kind = _KEPT_FORM.get(kind, kind)
-                found.append((*match.span(kind), of_kind, _canonical(of_kind, value)))
-    families = {value for _, _, kind, value in found if kind == "family"}
-    if families:
+        kind = match.lastgroup
+        if kind in _PEOPLE:
+            found += [(*m.span(), _name_kind(m[0]), m[0]) for m in _NAME_PART.finditer(text, *match.span(kind))]
+        else:
+            found.append((*match.span(kind), kind, _canonical(kind, match[kind])))
+    names = {value for _, _, kind, value in found if kind in ("given", "family")}
+    if names:
         taken = {start for start, *_ in found}
-        alone = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(families)))})\b")
-        found += [(*m.span(), "family", m[0]) for m in alone.finditer(text) if m.start() not in taken]
+        alone = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(names, reverse=True)))})\b")
+        found += [(*m.span(), _name_kind(m[0]), m[0]) for m in alone.finditer(text) if m.start() not in taken]
     found.sort()
     return [f for i, f in enumerate(found) if not i or f[0] >= found[i - 1][1]]
 
