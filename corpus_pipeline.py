@@ -29,12 +29,12 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents to meet the sources' weights, in the order training reads them."""
-    return mixing.training_stream(docs)
+    return mixing.training_stream(docs, position_column="training_position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the texts and place them in sequences of fixed length."""
-    return packing.pack(docs, tokenizer_file=packing.tokenizer_path())
+    """Tokenize the texts and place them in sequences of fixed length, numbered as training reads them."""
+    return packing.pack(docs, tokenizer_file=packing.tokenizer_path(), order="training_position")
 
 
 STAGES = [

@@ -124,14 +124,16 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float] = (5.0, 2.0, 1.0),
                     F.transform("readings", position).alias("positions")))
 
 
-def training_stream(docs: DataFrame, **options) -> DataFrame:
+def training_stream(docs: DataFrame, *, position_column: str | None = None, **options) -> DataFrame:
     """The rows of ``docs`` as training reads them: repeated or left out, sorted by position.
 
-    Options and rules are those of ``mix_sources``; the columns are those of ``docs``.
+    Other options and rules are those of ``mix_sources``; the columns are those of ``docs``, and the
+    position if ``position_column`` names one for it.
     """
     mixed = mix_sources(docs, **options)
     read = mixed.select(corpus.ROW, F.explode("positions").alias("position"))
-    return read.sort("position", F.col(f"{corpus.ROW}.doc_id")).select(f"{corpus.ROW}.*")
+    return read.sort("position", F.col(f"{corpus.ROW}.doc_id")).select(
+        f"{corpus.ROW}.*", *[F.col("position").alias(name) for name in [position_column] if name])
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,11 +31,12 @@ PLAN_SCHEMA = ("of_length bigint, from_rank bigint, to_rank bigint, first_sequen
                "first_offset bigint")
 
 
-def token_pieces(docs: DataFrame, *, tokenizer_file: str, end_id: int, sequence_length: int) -> DataFrame:
+def token_pieces(docs: DataFrame, *, tokenizer_file: str, end_id: int, sequence_length: int,
+                 order: str | None = None) -> DataFrame:
     """Encode every whole text, add ``end_id`` and cut what is longer than a sequence.
 
-    Returns ``doc_id, piece, start, length, ids_crc32``, a row per piece.  A null or empty text is
-    its end id alone.
+    Returns ``doc_id, piece, start, length, ids_crc32``, a row per piece, and as ``place`` the number in
+    the column ``order`` if one is named.  A null or empty text is its end id alone.
     """
     end = np.array([end_id], ID_TYPE).tobytes()
     width = ID_TYPE.itemsize
@@ -44,18 +45,20 @@ def token_pieces(docs: DataFrame, *, tokenizer_file: str, end_id: int, sequence_
         encoder = TextEncoder(tokenizer_file)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            for doc_id, text, place in zip(batch["doc_id"].to_pylist(), batch["text"], batch["place"].to_pylist()):
                 ids = encoder.encode(text.as_py()) + end
                 for piece, at in enumerate(range(0, len(ids), sequence_length * width)):
                     part = ids[at:at + sequence_length * width]
-                    rows.append((doc_id, piece, at // width, len(part) // width, zlib.crc32(part)))
+                    rows.append((doc_id, piece, at // width, len(part) // width, zlib.crc32(part), place))
             if rows:
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                                                 names=["doc_id", "piece", "start", "length", "ids_crc32", "place"])
 
-    texts = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"].alias("text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
+    place = (docs[order] if order else F.lit(None)).cast("double").alias("place")
+    texts = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"].alias("text"), place)
+    pieces = texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, place double")
+    return pieces if order else pieces.drop("place")
 
 
 def _best_configuration(value: np.ndarray) -> np.ndarray:
@@ -188,11 +191,26 @@ def packing_plan(histogram: dict[int, int], sequence_length: int, *, unit: int =
     return plan
 
 
+def _ranked(rows: DataFrame, total: int, order: list[str], of: list[str]) -> DataFrame:
+    """Add ``rank``, from 0, by ``order`` among the rows with equal ``of``; no task sorts more than a range of all rows."""
+    blocks = max(1, math.ceil(total / PIECES_PER_BLOCK))
+    rows = session.materialize(rows.repartitionByRange(blocks, *order).withColumn("block", F.spark_partition_id()))
+    counts = rows.groupBy(*of, "block").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy(*of).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select(*of, "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    inside = Window.partitionBy(*of, "block").orderBy(*order)
+    return (rows.withColumn("within", F.row_number().over(inside) - 1).join(counts, [*of, "block"])
+            .withColumn("rank", F.col("before") + F.col("within")).drop("block", "before", "within"))
+
+
 def pack_pieces(pieces: DataFrame, sequence_length: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of at most ``sequence_length`` tokens.
 
-    Sequences are filled without gaps from offset 0.  Repeated rows are packed separately.
+    Sequences are filled without gaps from offset 0.  Repeated rows are packed separately.  If pieces have
+    a ``place``, those of one length are taken in its order, and sequences are numbered by the mean
+    place of their pieces; there are as many sequences as without.
     """
+    in_order = "place" in pieces.columns
     pieces = session.materialize(pieces)
     # At most one row per length, whatever the size of the corpus.
     histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
@@ -200,31 +218,35 @@ def pack_pieces(pieces: DataFrame, sequence_length: int) -> DataFrame:
     plan = F.broadcast(spark.createDataFrame(packing_plan(histogram, sequence_length), PLAN_SCHEMA))
 
     # Ranks within a length: within blocks, then over the blocks' counts, as one length may be most.
-    blocks = max(1, math.ceil(sum(histogram.values()) / PIECES_PER_BLOCK))
-    pieces = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(blocks)))
-    counts = pieces.groupBy("length", "block").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select("length", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("length", "block").orderBy("doc_id", "piece", "ids_crc32")
-    ranked = (pieces.withColumn("within", F.row_number().over(inside) - 1).join(counts, ["length", "block"])
-              .withColumn("rank", F.col("before") + F.col("within")))
+    total, key = sum(histogram.values()), ["doc_id", "piece", "ids_crc32"]
+    if not in_order:
+        pieces = pieces.withColumn("place", F.xxhash64(*key))
+    ranked = _ranked(pieces, total, ["place", *key], ["length"])
     placed = ranked.join(plan, (F.col("length") == F.col("of_length")) & (F.col("rank") >= F.col("from_rank"))
                          & (F.col("rank") < F.col("to_rank")))
     place = F.col("rank") - F.col("from_rank")
-    return placed.select(
-        "doc_id", "piece", "start", "length", "ids_crc32",
+    placed = placed.select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "place",
         (F.col("first_sequence") + F.floor(place / F.col("copies"))).cast("bigint").alias("sequence_id"),
         (F.col("first_offset") + F.pmod(place, F.col("copies")) * F.col("length")).cast("bigint").alias("offset"))
+    if in_order:
+        placed = session.materialize(placed)
+        means = placed.groupBy("sequence_id").agg(F.avg("place").alias("mean"))
+        numbers = _ranked(means, total, ["mean", "sequence_id"], []).select("sequence_id", "rank")
+        placed = placed.join(numbers, "sequence_id").withColumn("sequence_id", F.col("rank").cast("bigint"))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
-def pack(docs: DataFrame, *, tokenizer_file: str, end_id: int = 1, sequence_length: int = 4096) -> DataFrame:
+def pack(docs: DataFrame, *, tokenizer_file: str, end_id: int = 1, sequence_length: int = 4096,
+         order: str | None = None) -> DataFrame:
     """Tokenize and pack whole documents: the columns of ``token_pieces`` and ``pack_pieces``.
 
     Null and empty texts take one token; repeated rows are packed separately; other columns of
-    ``docs`` are ignored; an empty table gives no rows.
+    ``docs`` are ignored; an empty table gives no rows.  ``order`` names a column of numbers by which
+    training should read the documents.
     """
     return pack_pieces(token_pieces(docs, tokenizer_file=tokenizer_file, end_id=end_id,
-                                    sequence_length=sequence_length), sequence_length)
+                                    sequence_length=sequence_length, order=order), sequence_length)
 
 
 def tokenizer_path(tokenizer_dir: str | None = None) -> str:

@@ -97,6 +97,19 @@ def test_plan_is_close_to_the_lower_bound():
     assert sequences <= 1.03 * (lengths * counts).sum() / 4096
 
 
+def test_sequences_follow_the_order_of_documents(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_BLOCK", 100)
+    draw = np.random.default_rng(4)
+    rows = [(int(i), 0, 0, int(n), 0, float(at)) for i, (n, at) in enumerate(zip(draw.choice([8, 16, 40], 600), draw.permutation(600)))]
+    pieces = spark.createDataFrame(rows, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, place double")
+    found = packing.pack_pieces(pieces, 64).toPandas()
+    check_packed(found, 64)
+    assert found["sequence_id"].nunique() == packing.pack_pieces(pieces.drop("place"), 64).toPandas()["sequence_id"].nunique()
+    found["place"] = found["doc_id"].map({r[0]: r[5] for r in rows})
+    assert found.groupby("sequence_id")["place"].mean().is_monotonic_increasing
+    assert found["sequence_id"].corr(found["place"]) > 0.5
+
+
 def test_pack(spark):
     rows = [(i, t, "x") for i, t in enumerate(ODD_TEXTS * 2)] + [(None, None, None), (0, "twice", None), (0, "twice", None)]
     name = packing.tokenizer_path()
