@@ -20,7 +20,7 @@ TIE_BREAK = ("uid", "appid", "area", "os", "ch", "vs")
 DAU_COLUMNS = ("log_date", "mid", "uid", "appid", "area", "os", "ch", "vs", "ts", "log_hour")
 
 
-def _ordering_struct(payload: tuple[str, ...]) -> Column:
+def launch_order(payload: tuple[str, ...]) -> Column:
     """Struct whose natural order is (ts, tie-break fields with nulls last), carrying
     ``payload`` columns after the ordering fields."""
     fields = [F.col("ts").alias("ts")]
@@ -34,7 +34,7 @@ def _ordering_struct(payload: tuple[str, ...]) -> Column:
 def first_launch_per(launches: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """One row per ``keys``: the whole earliest launch, in ``DAU_COLUMNS`` order."""
     payload = tuple(c for c in DAU_COLUMNS if c not in keys and c not in TIE_BREAK and c != "ts")
-    picked = launches.groupBy(*keys).agg(F.min(_ordering_struct(payload)).alias("_first"))
+    picked = launches.groupBy(*keys).agg(F.min(launch_order(payload)).alias("_first"))
     return picked.select(
         *[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in DAU_COLUMNS])
 

@@ -1,20 +1,19 @@
 """Streaming daily-active devices: each device's first launch per day, deduplicated
 within and across micro-batches against a persistent seen set.
 
-Per micro-batch ``n``:
+Which devices were already counted is kept as streaming state: one row per (log_date, mid),
+held by an aggregation that runs in update mode.  Its least value orders launches by the time of
+their micro-batch, then by the launch's own order.  So a key keeps the earliest launch of
+the first batch that had it, and a later batch never replaces it, however late or early its
+launches are.  The imported seen set is a second source, read whole in the first batch: its
+members own their keys from the start.  A batch reads and writes only the keys it touches;
+what earlier batches wrote is never read again.
 
-1. parse the batch's records; invalid launches go to the quarantine with a reason;
-2. drop launches whose (log_date, mid) is in the seen set as it stood before batch
-   ``n`` (the imported set plus keys emitted by batches ``< n``); only the partitions of
-   the dates in the batch are read;
-3. keep the earliest remaining launch per (log_date, mid) - a later batch never
-   replaces a row an earlier batch emitted, and rows are never dropped for lateness;
-4. write the kept rows to the DAU table under ``log_date=<d>/batch_id=<n>``, add their
-   keys to the seen set under ``batch_id=<n>``, and record parsed / unseen / kept counts and
-   what the batch adds to each hour's total.
+The same aggregation passes on what else a batch holds, in groups that leave the state with
+the next batch: its invalid launches, for the quarantine, and the number of launches parsed.
 
-Every write replaces only batch ``n``'s partitions and reads only batches ``< n``, so a
-replayed batch after a failure or restart produces the same files again.
+Every write replaces only batch ``n``'s partitions, so a batch that is replayed after a
+failure or restart produces the same files again.
 
 ``start_literal_stream`` is the older in-batch form kept for comparison: it filters by
 the set of one clock day, keeps the earliest launch per device regardless of date, and
@@ -32,14 +31,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream import session
 from shopstream.functions import timefn
-from shopstream.operators import dedup, launches, reports
+from shopstream.operators import dedup, launches
 from shopstream.sources import dautable, seenset
 from shopstream.sources.fs import path_exists
 from shopstream.streaming import common
 
 SEEN_STREAM_SCHEMA = "member string, set_key string, batch_id bigint"
-COUNTS_SCHEMA = "parsed bigint, unseen bigint, kept bigint, batch_id bigint"
-HOURS_SCHEMA = "log_date date, log_hour string, dau bigint, batch_id bigint"
+TOTALS_SCHEMA = "log_date date, log_hour string, parsed bigint, unseen bigint, kept bigint, batch_id bigint"
+IMPORTED_SCHEMA = "set_key string, member string"
 IMPORT_BATCH = -1
 
 
@@ -50,8 +49,7 @@ class DauStreamLayout:
         self.root = root.rstrip("/")
         self.dau = f"{self.root}/dau"
         self.seen = f"{self.root}/seen"
-        self.counts = f"{self.root}/counts"
-        self.hours = f"{self.root}/hours"
+        self.totals = f"{self.root}/totals"
         self.imported = f"{self.root}/seen_imported"
         self.quarantine = f"{self.root}/quarantine"
         self.checkpoint = f"{self.root}/_checkpoint"
@@ -77,59 +75,83 @@ def _seen_before(spark: SparkSession, layout: DauStreamLayout, keys: list[str],
         .select("set_key", "member")
 
 
-def _batch_days(valid: DataFrame) -> list[str]:
-    """The calendar days present in one micro-batch (a handful of values), as ``yyyy-MM-dd``."""
-    return [r[0] for r in valid.select(F.col("log_date").cast("string")).distinct().collect()]
-
-
-def first_launch_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: DauStreamLayout,
-                       tz: str = "UTC") -> None:
-    """Process one micro-batch of topic records (see the module docstring).
-
-    The parsed batch, its unseen launches and its kept rows are cached for the length of
-    the batch, so the counts and the seen-set write read them instead of recomputing.
+def _rows_by_key(records: DataFrame, tz: str) -> DataFrame:
+    """What a stream of topic records adds: a row for each launch under its day and device, one under the
+    batch's own key to count it, and a row for each invalid launch under a key of its own."""
+    parsed = launches.classify_dated_launches(records, tz).withColumn("arrival", F.current_timestamp())
+    reason, arrival = F.col("reason"), F.col("arrival")
+    nothing = F.lit(None).cast("string")
+    device = F.struct(F.lit(None).cast("timestamp").alias("batch"), "log_date", "mid")
+    counter = F.struct(arrival.alias("batch"), F.lit(None).cast("date").alias("log_date"), nothing.alias("mid"))
+    reject = F.struct(arrival.alias("batch"), F.lit(None).cast("date").alias("log_date"),
+                      F.concat_ws(":", "bus_partition", "bus_offset").alias("mid"))
+    keys = F.when(reason.isNull(), F.array(device, counter)) \
+        .when(reason == "no_date", F.array(reject, counter)).otherwise(F.array(reject))
+    payload = tuple(c for c in dedup.DAU_COLUMNS if c not in dedup.TIE_BREAK and c not in ("log_date", "mid", "ts"))
+    return parsed.select(
+        F.explode(keys).alias("key"), "arrival", F.lit(1).alias("launched"), dedup.launch_order(payload).alias("launch"),
+        F.struct("bus_partition", "bus_offset", "value", "reason").alias("reject")) \
+        .select("key.*", "arrival", "launched", "launch", F.when(F.col("key.batch").isNotNull() & F.col("key.mid").isNotNull(), F.col("reject")).alias("reject"))
+
+
+def _seen_by_key(seen: DataFrame, like: DataFrame) -> DataFrame:
+    """Members of the imported sets as rows that own their day and device: no launch comes before them."""
+    day = F.try_to_date(F.substring("set_key", 5, 100), "yyyy-MM-dd")
+    types = {f.name: f.dataType for f in like.schema}
+    return seen.where(F.col("set_key") == dedup.seen_key(day)).select(
+        F.lit(None).cast("timestamp").alias("batch"), day.alias("log_date"), F.col("member").alias("mid"),
+        F.current_timestamp().alias("arrival"), F.lit(0).alias("launched"),
+        *[F.lit(None).cast(types[c]).alias(c) for c in ("launch", "reject")])
+
+
+def first_launches_of_batches(records: DataFrame, seen: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Streaming rows that are new in each micro-batch, to be written in update mode.
+
+    ``batch`` is null for a first launch, with its ``log_date``, ``mid`` and ``launch``; ``launches`` says
+    how many the batch had for that key.  Other rows hold a ``reject``, or the number of launches parsed.
     """
-    cached: list[DataFrame] = []
-
-    def keep(df: DataFrame) -> DataFrame:
-        cached.append(df.persist(StorageLevel.MEMORY_AND_DISK))
-        return cached[-1]
-
+    rows = _rows_by_key(records, tz)
+    rows = rows.unionByName(_seen_by_key(seen, rows)).withWatermark("batch", "0 seconds")
+    first = F.min(F.struct("arrival", "launched", "launch"))
+    return rows.groupBy("batch", "log_date", "mid").agg(
+        first.alias("first"), F.max("arrival").alias("last"), F.sum("launched").alias("launches"), F.max("reject").alias("reject")) \
+        .where((F.col("first.arrival") == F.col("last")) & (F.col("first.launched") == 1)) \
+        .select("batch", "log_date", "mid", "first.launch", "launches", "reject")
+
+
+def write_first_launches(new: DataFrame, batch_id: int, layout: DauStreamLayout) -> None:
+    """Write one micro-batch of ``first_launches_of_batches``: DAU rows, rejects and totals."""
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        classified = keep(launches.classify_dated_launches(batch, tz))
-        common.write_batch(classified.where(F.col("reason").isNotNull())
-                           .select("bus_partition", "bus_offset", "value", "reason"),
-                           layout.quarantine, batch_id)
-        valid = classified.where(F.col("reason").isNull()).drop("reason")
-        days = _batch_days(valid)
-        seen = _seen_before(spark, layout, [f"dau:{d}" for d in days], batch_id)
-        unseen = keep(dedup.unseen_by_log_date(valid, seen))
-        kept = keep(dedup.daily_first_launch(unseen))
+        is_first, is_reject = F.col("batch").isNull(), F.col("reject").isNotNull()
+        kept = new.where(is_first).select(
+            "log_date", "mid", "launches", *[F.col(f"launch.{c}") for c in dedup.DAU_COLUMNS if c not in ("log_date", "mid")])
         common.write_batch(kept.select(*[c for c in dedup.DAU_COLUMNS if c != "log_date"], "log_date"),
                            layout.dau, batch_id, ["log_date"])
-        common.write_batch(reports.dau_by_date_hour(kept).coalesce(1), layout.hours, batch_id)
-        counts = (valid.count(), unseen.count(), kept.count())
-        # Last: writing the seen-set path makes Spark re-cache every plan that reads it.
-        common.write_batch(seenset.first_launch_pairs(kept).select("member", "set_key"),
-                           layout.seen, batch_id, ["set_key"])
-        stats = spark.createDataFrame([counts], "parsed bigint, unseen bigint, kept bigint")
-        common.write_batch(stats.coalesce(1), layout.counts, batch_id)
+        common.write_batch(new.where(is_reject).select("reject.*"), layout.quarantine, batch_id)
+        parsed = F.when(~is_first & ~is_reject, F.col("launches")).otherwise(0)
+        totals = new.where(~is_reject).groupBy("log_date", F.col("launch.log_hour").alias("log_hour"), is_first.alias("is_first")).agg(
+            F.sum(parsed).alias("parsed"), F.sum(F.when(is_first, F.col("launches")).otherwise(0)).alias("unseen"),
+            F.count_if(is_first).alias("kept"))
+        common.write_batch(totals.drop("is_first").coalesce(1), layout.totals, batch_id)
     finally:
-        for df in cached:
-            df.unpersist()
+        new.unpersist()
 
 
 def start_first_launch_stream(spark: SparkSession, records: DataFrame, seen_pairs: DataFrame, root: str,
                               trigger: dict | None = None, tz: str = "UTC") -> StreamingQuery:
-    """Start the streaming DAU build over a stream of topic records."""
+    """Start the streaming DAU build over a stream of topic records.
+
+    ``seen_pairs`` (``set_key, member``) is stored once, before the first batch.
+    """
     session.configure(spark)
     layout = DauStreamLayout(root)
-    import_seen_set(spark, seen_pairs, layout)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        first_launch_batch(spark, batch, batch_id, layout, tz)
-
-    return common.start(records, handle, layout.checkpoint, trigger)
+    if not path_exists(spark, f"{layout.imported}/_SUCCESS"):
+        seen_pairs.select("set_key", "member").write.mode("overwrite").parquet(layout.imported)
+    seen = spark.readStream.schema(IMPORTED_SCHEMA).parquet(layout.imported)
+    with common.settings(spark, common.KEYED_STATE_SETTINGS):
+        return common.start(first_launches_of_batches(records, seen, tz),
+                            lambda new, batch_id: write_first_launches(new, batch_id, layout), layout.checkpoint, trigger, "update")
 
 
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -142,14 +164,15 @@ def read_stream_dau(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_stage_counts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(COUNTS_SCHEMA).parquet(DauStreamLayout(root).counts) \
-        .select("batch_id", "parsed", "unseen", "kept")
+    """``batch_id, parsed, unseen, kept``: what each micro-batch did."""
+    totals = _stored(spark, DauStreamLayout(root).totals, TOTALS_SCHEMA)
+    return totals.groupBy("batch_id").agg(*[F.sum(c).alias(c) for c in ("parsed", "unseen", "kept")])
 
 
 def read_hourly_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running totals ``log_date, log_hour, dau``: what the batches so far have added."""
-    hours = _stored(spark, DauStreamLayout(root).hours, HOURS_SCHEMA)
-    return hours.groupBy("log_date", "log_hour").agg(F.sum("dau").alias("dau"))
+    totals = _stored(spark, DauStreamLayout(root).totals, TOTALS_SCHEMA).where("log_date IS NOT NULL")
+    return totals.groupBy("log_date", "log_hour").agg(F.sum("kept").alias("dau"))
 
 
 def read_daily_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -157,7 +180,9 @@ def read_daily_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_seen(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(SEEN_STREAM_SCHEMA).parquet(DauStreamLayout(root).seen).select("set_key", "member")
+    """The seen set ``set_key, member``: the imported pairs and every first launch since."""
+    imported = _stored(spark, DauStreamLayout(root).imported, IMPORTED_SCHEMA).select("set_key", "member")
+    return imported.unionByName(seenset.first_launch_pairs(read_stream_dau(spark, root))).distinct()
 
 
 def literal_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: DauStreamLayout,

@@ -4,8 +4,6 @@ import datetime as dt
 import json
 import time
 
-from pyspark.sql import functions as F
-
 from helpers import rows
 from shopstream.operators import reports
 from shopstream.sources.tables import LOG_RECORDS_SCHEMA
@@ -95,11 +93,34 @@ def test_replayed_batch_leaves_table_unchanged(spark, tmp_path):
     land_batches(spark, landing, BATCHES)
     drain(spark, landing, root)
     before = sorted(map(str, rows(dau_stream.read_stream_dau(spark, root))))
-    layout = dau_stream.DauStreamLayout(root)
-    batch2 = spark.read.schema(LOG_RECORDS_SCHEMA).parquet(landing).where(F.col("bus_offset").between(20, 22))
-    dau_stream.first_launch_batch(spark, batch2, 2, layout)
-    after = sorted(map(str, rows(dau_stream.read_stream_dau(spark, root))))
-    assert before == after
+    # Without the mark of its end the last batch counts as cut short, and is done again.
+    commits = tmp_path / "stream" / "_checkpoint" / "commits"
+    (commits / "4").unlink()
+    (commits / ".4.crc").unlink(missing_ok=True)
+    drain(spark, landing, root)
+    assert (commits / "4").exists()
+    assert sorted(map(str, rows(dau_stream.read_stream_dau(spark, root)))) == before
+    assert sorted(tuple(r.values()) for r in rows(dau_stream.read_stage_counts(spark, root))) == COUNTS
+
+
+def test_seen_set_rejects_and_undated_launches(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "stream")
+    land_batches(spark, landing, BATCHES[:1])
+    # Made up for this test: a cut-off log, one without a device, and a time in microseconds.
+    odd = ['{"type": "startup", "mid": "x"', '{"type": "startup", "ts": 1}', json.dumps({"mid": "m", "ts": at(15, "10:00:00") * 1000}), None]
+    spark.createDataFrame([("app_startup", 1, k, None, v) for k, v in enumerate(odd)], LOG_RECORDS_SCHEMA) \
+        .coalesce(1).write.mode("append").parquet(landing)
+    time.sleep(1.1)
+    land_batches(spark, landing, BATCHES[1:2], start=1)
+    seen = spark.createDataFrame([("dau:2020-03-15", "a"), ("dau:2020-03-14", "b"), ("other", "c"), ("dau:2020-3-15", "c")],
+                                 "set_key string, member string")
+    stream = common.file_stream(spark, landing, LOG_RECORDS_SCHEMA)
+    common.run_to_end(dau_stream.start_first_launch_stream(spark, stream, seen, root, common.DRAIN))
+    assert keys(dau_stream.read_stream_dau(spark, root)) == {("b", 15, "10:00:01"), ("c", 15, "11:00:01")}
+    rejects = spark.read.parquet(f"{root}/quarantine").select("bus_partition", "bus_offset", "reason")
+    assert {tuple(r.values()) for r in rows(rejects)} == {(1, 0, "bad_json"), (1, 1, "no_mid"), (1, 2, "no_date"), (1, 3, "bad_json")}
+    assert sorted(tuple(r.values()) for r in rows(dau_stream.read_stage_counts(spark, root))) == [(0, 3, 1, 1), (1, 1, 0, 0), (2, 3, 1, 1)]
+    assert ("dau:2020-03-15", "a") in {tuple(r.values()) for r in rows(dau_stream.read_seen(spark, root))}
 
 
 def test_whole_input_as_one_batch_equals_batch_dedup(spark, tmp_path):
