@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopstream import session
 from shopstream.functions import timefn
 from shopstream.operators import dedup, launches, reports
-from shopstream.sources import dautable, seenset, topics
+from shopstream.sources import dautable, runtables, seenset, topics
 from shopstream.sources.fs import path_exists, remove_folder
 from shopstream.sources.tables import read_table
 
@@ -149,12 +149,12 @@ def build_daily_dau(spark: SparkSession, records: DataFrame, seen_root: str, dau
     days = [r[0] for r in valid.select(day).distinct().collect()]  # as text: any calendar day fits
     seen = seenset.read_sets(spark, seen_root, [f"dau:{d}" for d in days])
     if path_exists(spark, dau_root):
-        counted = dautable.read_dau_table(spark, dau_root).where(day.isin(days))
+        counted = dautable.read_dau_runs(spark, dau_root).where(day.isin(days))
         seen = seen.unionByName(seenset.first_launch_pairs(counted))
     # Staged first, as the plan reads the table that the rows are added to.
     dedup.unseen_by_log_date(dedup.daily_first_launch(valid), seen).write.parquet(f"{stage}/kept")
-    dautable.append_dau_rows(spark.read.parquet(f"{stage}/kept"), dau_root)
-    table = dautable.read_dau_table(spark, dau_root)
+    dautable.append_dau_rows(spark.read.parquet(f"{stage}/kept"), dau_root, runtables.new_run())
+    table = dautable.read_dau_runs(spark, dau_root)
     seenset.add_to_seen_set(spark, seenset.first_launch_pairs(table.where(day.isin(days))), seen_root)
     remove_folder(spark, stage)
     return table
@@ -167,8 +167,9 @@ def dau_daily_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_daily_dau(spark, log_records(spark, tables_dir), seen_root, run + "/dau", run + "/rejects")
 
 
-def dau_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One build for each day that records arrived on, in order, over one lasting DAU table."""
+def run_daily_builds(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+    """One build for each day that records arrived on, in order, over one lasting DAU table; returns the
+    folder with its tables ``dau``, ``seen`` and ``rejects``, and the DAU rows."""
     run = session.new_run_dir(spark, "dau_runs")
     seenset.add_to_seen_set(spark, read_table(spark, tables_dir, "seen_devices"), run + "/seen")
     records = log_records(spark, tables_dir)
@@ -179,7 +180,33 @@ def dau_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         end = F.timestamp_millis(F.lit((day + 1) * timefn.MS_PER_DAY))
         arrived = records.where((F.col("bus_ts") >= start) & (F.col("bus_ts") < end))
         table = build_daily_dau(spark, arrived, run + "/seen", run + "/dau", run + "/rejects")
-    return table
+    return run, table
+
+
+def dau_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_daily_builds(spark, tables_dir)[1]
+
+
+COMPACTED_SCHEMA = "log_date date, dau bigint, files_before bigint, files_after bigint"
+
+
+def compact_dau_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the files that daily builds have left for all days but the latest, in the DAU table and the
+    seen set; returns each day's rows and its files before and after."""
+    run, _ = run_daily_builds(spark, tables_dir)
+    root = run + "/dau"
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], COMPACTED_SCHEMA)
+
+    def files() -> DataFrame:
+        return runtables.day_files(runtables.read_runs(spark, root, dautable.DAU_TABLE_SCHEMA, "log_date"), "log_date")
+
+    before = session.materialize(files().select("log_date", F.col("files").alias("files_before")))
+    latest = before.agg(F.max("log_date")).first()[0]
+    if latest is not None:
+        dautable.compact_dau_runs(spark, root, latest)
+        seenset.compact_seen_set(spark, run + "/seen", latest.isoformat())
+    return files().join(before, "log_date").select("log_date", F.col("rows").alias("dau"), "files_before", F.col("files").alias("files_after"))
 
 
 # DuckDB SQL stating the same results, over the raw tables registered as views; the tests compare against it.

@@ -160,7 +160,19 @@ def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_stream_dau(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, DauStreamLayout(root).dau, dautable.DAU_STREAM_TABLE_SCHEMA).select(*dedup.DAU_COLUMNS)
+    path = DauStreamLayout(root).dau
+    return dautable.read_dau_runs(spark, path) if path_exists(spark, path) \
+        else spark.createDataFrame([], dautable.DAU_TABLE_SCHEMA).select(*dedup.DAU_COLUMNS)
+
+
+def compact_stream(spark: SparkSession, root: str, before: _dt.date) -> int:
+    """Merge the small files that micro-batches have left for days before ``before``, while the stream runs.
+
+    Only batches that have written their totals, and so all their rows, are touched.
+    """
+    layout = DauStreamLayout(root)
+    finished = _stored(spark, layout.totals, TOTALS_SCHEMA).agg(F.max("batch_id")).first()[0]
+    return 0 if finished is None else dautable.compact_dau_runs(spark, layout.dau, before, finished)
 
 
 def read_stage_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """The batch DAU build: quarantine, seen-set filtering and reruns."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from helpers import rows
 from shopstream.operators import dedup, launches
+from shopstream.plans import activity
 from shopstream.plans.activity import build_daily_dau
 from shopstream.sources import seenset
 from shopstream.sources.tables import read_table
@@ -45,3 +48,15 @@ def test_seen_set_write_is_idempotent(spark, data_dir, tmp_path):
     assert len(once) == pairs.dropDuplicates().count()
     assert rows(seenset.read_sets(spark, root, ["dau:1999-01-01"])) == []
     assert seenset.read_sets(spark, root, ["dau:2025-11-03"]).where(F.col("set_key") != "dau:2025-11-03").count() == 0
+
+
+def test_daily_runs_count_the_same_devices_as_one_build_and_compact(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    once = {(r["log_date"], r["mid"]) for r in rows(activity.dau_daily_build(spark, tables).select("log_date", "mid"))}
+    daily = rows(activity.dau_daily_runs(spark, tables).select("log_date", "mid"))
+    assert len(daily) == len(once) and {(r["log_date"], r["mid"]) for r in daily} == once
+    days = sorted(rows(activity.compact_dau_table(spark, tables)), key=lambda r: r["log_date"])
+    counts = Counter(day for day, _ in once)
+    assert {r["log_date"]: r["dau"] for r in days} == counts
+    assert all(r["files_after"] == 1 <= r["files_before"] for r in days[:-1]) and days[-1]["files_after"] == days[-1]["files_before"]
+    assert sum(r["files_before"] for r in days) > len(days)

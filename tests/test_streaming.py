@@ -141,3 +141,14 @@ def test_literal_in_batch_dedup_differences(spark, tmp_path):
         (r["mid"], r["log_date"].day) for r in rows(dau_stream.read_stream_dau(spark, root))))
     # d loses day 16, c is emitted twice for day 15, e loses day 15.
     assert got == [("a", 15), ("a", 16), ("b", 15), ("c", 15), ("c", 15), ("d", 15), ("e", 16)]
+
+
+def test_compaction_between_batches(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "stream")
+    land_batches(spark, landing, BATCHES[:3])
+    drain(spark, landing, root)
+    assert dau_stream.compact_stream(spark, root, dt.date(2020, 3, 16)) == 1
+    land_batches(spark, landing, BATCHES[3:], start=3)
+    drain(spark, landing, root)
+    dau = dau_stream.read_stream_dau(spark, root)
+    assert keys(dau) == EXPECTED and dau.count() == len(EXPECTED)
