@@ -110,3 +110,19 @@ def after_image_records(rows: DataFrame, null_as_empty: bool = False, id_field:
     return rows.withColumn("_m", m) \
         .withColumn("order_id", F.try_element_at(F.col("_m"), F.lit(id_field))) \
         .withColumn("record", F.to_json(F.col("_m"))).drop("_m")
+
+
+def records_and_rejects(entries: DataFrame, id_field: str = "id") -> DataFrame:
+    """Inserted rows and undecodable entries of ``entries`` from one decoding.
+
+    ``message_id, entry_index, row_index, order_id, record, table_name, payload, rejected``: a record for each row
+    that an insert adds, and one row for each entry that can't be decoded, with its payload.
+    """
+    none = F.expr("cast(array() as array<variant>)")
+    rows = F.when(~F.col("_ok"), F.array(F.lit(None).cast("variant"))).when(F.col("op") == INSERT, F.col("rows")).otherwise(none)
+    found = _decode(entries).withColumn("rows", rows)
+    records = after_image_records(explode_rows(found), id_field=id_field)
+    ok = F.col("_ok")
+    return records.select(
+        "message_id", "entry_index", *[F.when(ok, F.col(c)).alias(c) for c in ("row_index", "order_id", "record")],
+        *[F.when(~ok, F.col(c)).alias(c) for c in ("table_name", "payload")], (~ok).alias("rejected"))

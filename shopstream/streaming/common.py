@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstream.sources.fs import path_exists
+
 DEFAULT_TRIGGER = {"processingTime": "3 seconds"}
 DRAIN = {"availableNow": True}
 
@@ -58,6 +60,19 @@ def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoi
     return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
+def append(stream: DataFrame, path: str, partition_cols: Sequence[str], checkpoint: str,
+           trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream to a Parquet folder.  The folder's own log names the files of finished
+    micro-batches, so readers see each row once, also after a batch was cut short and done again."""
+    return stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint) \
+        .partitionBy(*partition_cols).trigger(**(trigger or DEFAULT_TRIGGER)).start()
+
+
+def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that finished micro-batches have appended; none before the first."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a query started with an ``availableNow`` trigger and surface failures."""
     query.awaitTermination()
