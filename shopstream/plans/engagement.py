@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream import session
 from shopstream.operators import engagement, launches
-from shopstream.plans.activity import log_records
+from shopstream.plans.activity import DATED_LAUNCHES_SQL, log_records
+from shopstream.sources import devicesets
 from shopstream.sources.tables import read_table
 
 
@@ -29,6 +30,22 @@ def device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return engagement.device_sessions(assigned)
 
 
+def active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store each day's set of devices, and count from the sets how many were active on a date, in its
+    last 7 days and in its last 30."""
+    root = session.new_run_dir(spark, "device_sets")
+    devicesets.add_devices(spark, launches.valid_launches(log_records(spark, tables_dir)), root)
+    return devicesets.devices_of_last_days(devicesets.read_days(spark, root))
+
+
+ACTIVE_DEVICES_SQL = f"""
+WITH active AS (SELECT DISTINCT log_date, mid FROM ({DATED_LAUNCHES_SQL}) d)
+SELECT t.log_date, count(DISTINCT CASE WHEN a.log_date = t.log_date THEN mid END) AS devices_1,
+       count(DISTINCT CASE WHEN a.log_date > t.log_date - 7 THEN mid END) AS devices_7, count(DISTINCT mid) AS devices_30
+FROM (SELECT DISTINCT log_date FROM active) t JOIN active a ON a.log_date BETWEEN t.log_date - 29 AND t.log_date
+GROUP BY t.log_date
+"""
+
 DEVICE_RETENTION_SQL = """
 WITH launches AS (
     SELECT json_extract_string(value, '$.mid') AS mid, make_timestamp(1000 * CAST(json_extract(value, '$.ts') AS BIGINT))::DATE AS day
