@@ -40,11 +40,26 @@ def stamp_text(log: Column, received_ms: Column) -> Column:
     return F.concat(F.lit("{"), inside, comma, F.lit('"ts":'), received_ms.cast("bigint").cast("string"), F.lit("}"))
 
 
+def stamp_fields(log: Column, obj: Column, received_ms: Column) -> Column:
+    """``log`` with ``ts`` replaced: the other fields keep the text of their values."""
+    texts = F.map_entries(F.from_json(log, "map<string,string>"))  # as written, but strings without quotes
+
+    def field(entry: Column) -> Column:
+        text = F.try_element_at(F.filter(texts, lambda t: t["key"] == entry["key"]), F.lit(-1))["value"]
+        value = F.when(F.schema_of_variant(entry["value"]) == "STRING", F.to_json(entry["value"])).otherwise(F.coalesce(text, F.lit("null")))
+        return F.concat(F.to_json(entry["key"].cast("variant")), F.lit(":"), value)
+
+    others = F.filter(F.map_entries(J.object_entries(obj)), lambda e: e["key"] != "ts")
+    stamp_ = F.concat(F.lit('"ts":'), received_ms.cast("bigint").cast("string"))
+    return F.concat(F.lit("{"), F.array_join(F.concat(F.transform(others, field), F.array(stamp_)), ","), F.lit("}"))
+
+
 def stamped_value(log: Column, obj: Column, received_ms: Column) -> Column:
     """The stamped log.  Spark's parsed values hold numbers of up to 38 digits exactly, so a log
-    with a longer one keeps its text, unless that has a ``ts`` to replace."""
-    long_number = log.rlike("[0-9]{39}") & ~log.contains('"ts"')
-    return F.when(long_number, stamp_text(log, received_ms)).otherwise(stamp(obj, received_ms))
+    with a longer one keeps the text of its values."""
+    long_number = log.rlike("[0-9]{39}")
+    return (F.when(long_number & ~log.contains('"ts"'), stamp_text(log, received_ms))
+            .when(long_number, stamp_fields(log, obj, received_ms)).otherwise(stamp(obj, received_ms)))
 
 
 def topic_of(obj: Column) -> Column:

@@ -45,6 +45,21 @@ def classify_startup_records(records: DataFrame) -> DataFrame:
     )
 
 
+def classify_archived_logs(lines: DataFrame) -> DataFrame:
+    """Archived log lines (``log_date, value``) as typed launches with ``reason`` (null when valid).
+
+    Lines of other types are left out; lines that aren't one JSON object have the reason ``bad_json``.
+    """
+    parsed = J.with_parsed_object(lines, "value", _PARSED)
+    o = F.col(_PARSED)
+    return parsed.where(o.isNull() | (J.string_field(o, "type") == "startup")).select(
+        *[F.col(c) for c in lines.columns],
+        *[J.string_field(o, f).alias(f) for f in LAUNCH_TEXT_FIELDS],
+        J.integer_field(o, "ts").alias("ts"),
+        _reject_reason(o).alias("reason"),
+    )
+
+
 def valid_launches(records: DataFrame, tz: str = timefn.UTC) -> DataFrame:
     """Valid launches with ``log_date`` and two-digit ``log_hour`` of ``ts`` in ``tz``."""
     launches = classify_startup_records(records).where(F.col("reason").isNull()).drop("reason")

@@ -1,8 +1,10 @@
 """Replaying a stored table as a file stream.
 
 A landed table is written once, range-partitioned on an order column into files of about
-``ROWS_PER_FILE`` rows, each sorted.  The files' modification times are then set in order, so a
-file-stream reader sees earlier rows in earlier micro-batches, with several files in each.  Range bounds come from Spark's sampling; no rows pass through the driver.
+``FILE_BYTES``, each sorted.  The files' modification times are then set in order, so a
+file-stream reader sees earlier rows in earlier micro-batches.  A small table is dealt into a few files
+all the same, so that its replay has several batches too.  Range bounds come from Spark's sampling; no
+rows pass through the driver.
 """
 
 from __future__ import annotations
@@ -12,17 +14,29 @@ import time
 
 from pyspark.sql import DataFrame
 
+FILE_BYTES = 128 << 20
+BATCH_BYTES = 64 << 30
+LEAST_FILES, LEAST_BATCHES = 8, 4
 
-ROWS_PER_FILE = 20_000
+
+def stored_bytes(df: DataFrame) -> int:
+    """Size of the files that ``df`` reads."""
+    spark = df.sparkSession
+    path, conf = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jsc.hadoopConfiguration()
+    return sum(path(name).getFileSystem(conf).getFileStatus(path(name)).getLen() for name in df.inputFiles())
+
+
+def files_per_batch(files: int) -> int:
+    """How many of a replay's files make a micro-batch: ``BATCH_BYTES`` at most, in ``LEAST_BATCHES`` or more."""
+    return max(1, min(files // LEAST_BATCHES, BATCH_BYTES // FILE_BYTES))
 
 
-def stage_as_files(df: DataFrame, order_col: str, root: str, fmt: str = "parquet",
-                   rows_per_file: int = ROWS_PER_FILE) -> int:
+def stage_as_files(df: DataFrame, order_col: str, root: str, fmt: str = "parquet") -> int:
     """Write ``df`` to ``root`` as ordered files; returns their number.
 
     Rows with a null ``order_col`` sort first.
     """
-    files = max(1, math.ceil(df.count() / rows_per_file))
+    files = max(LEAST_FILES, math.ceil(stored_bytes(df) / FILE_BYTES))
     df.repartitionByRange(files, order_col).sortWithinPartitions(order_col) \
         .write.format(fmt).save(root)
     spark = df.sparkSession

@@ -73,6 +73,13 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
+def preview(stream: DataFrame, name: str | None = None, mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
+    """Show a small stream without files: in the temporary view ``name``, or on the console without one."""
+    writer = stream.writeStream.outputMode(mode)
+    writer = writer.format("memory").queryName(name) if name else writer.format("console").option("truncate", False)
+    return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a query started with an ``availableNow`` trigger and surface failures."""
     query.awaitTermination()

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream import session
 from shopstream.operators import launches
-from shopstream.sources.tables import LOG_RECORDS_SCHEMA
 from shopstream.streaming import common
 
 LAUNCH_OUTPUT = ("bus_partition", "bus_offset", *launches.LAUNCH_TEXT_FIELDS, "ts", "log_date", "log_hour")
@@ -39,10 +38,3 @@ def read_parsed(spark: SparkSession, out_root: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
     found = common.read_appended(spark, f"{out_root}/launches", LAUNCHES_SCHEMA)
     return found.where(F.col("outcome") == "rejected").select("bus_partition", "bus_offset", "value", "reason")
-
-
-def stream_parse_startups(spark: SparkSession, landing: str, out_root: str) -> DataFrame:
-    """Drain the landed log records through the parse stream; return the parsed launches."""
-    stream = common.file_stream(spark, landing, LOG_RECORDS_SCHEMA)
-    common.run_to_end(start_parse_stream(spark, stream, out_root, common.DRAIN))
-    return read_parsed(spark, out_root)

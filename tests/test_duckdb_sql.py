@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import duck, same_rows
-from shopstream.plans import activity, changes, intake, reports
+from shopstream.plans import activity, changes, end_to_end, intake, reports
 
 CASES = {
     "parse_startup_logs": activity, "startup_parse_rejects": activity, "derive_date_hour": activity,
@@ -22,7 +22,7 @@ CASES = {
     "change_feed_source": changes, "cdc_subscribe": changes, "cdc_row_entries": changes,
     "cdc_decode_changes": changes, "cdc_rejected_entries": changes, "cdc_order_inserts": changes,
     "cdc_explode_rows": changes, "cdc_after_image": changes, "cdc_after_image_null_as_empty": changes,
-    "order_inserts_extract": changes,
+    "order_inserts_extract": changes, "dau_rebuild_from_archive": end_to_end,
 }
 
 
