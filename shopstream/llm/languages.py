@@ -7,7 +7,6 @@ known.  A text's language is the one with the highest sum over its words.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from shopstream.llm import corpus
 
 UNDETERMINED = "und"
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
 _LONGEST = 5
 
 
@@ -48,6 +46,11 @@ class LanguageModel:
                 return found
         return [-1]  # the last row is neutral
 
+    def has_long_gram(self, word: str) -> bool:
+        """Whether three of the word's characters in a row (with its ends) are known."""
+        padded = f" {word} "
+        return any(padded[i:i + 3] in self.grams for i in range(len(padded) - 2))
+
     def word_score(self, word: str) -> np.ndarray:
         """Log frequencies of a lower-case word made of letters only."""
         return self.table[self.rows_of(word)].mean(axis=0)
@@ -107,13 +110,15 @@ class _SeenWords(dict):
         super().__init__()
         self.model, self.most = model, most
         self.scores = np.zeros((most + 1, len(model.languages)), np.float32)
+        self.known = np.zeros(most + 1, bool)
         self.new: list[tuple[int, list[int]]] = []
 
     def __missing__(self, word: str) -> int:
-        letters = (word if word.isalpha() else _NOT_LETTERS.sub("", word)).lower()
+        letters = (word if word.isalpha() else "".join(filter(str.isalpha, word))).lower()
         row = len(self) + 1 if letters else 0
         if row:
             self.new.append((row, self.model.rows_of(letters)))
+            self.known[row] = letters in self.model.words or self.model.has_long_gram(letters)
         self[word] = row
         return row
 
@@ -125,9 +130,10 @@ class _SeenWords(dict):
         self.scores[[row for row, _ in self.new]] = sums / sizes[:, None]
         self.new = []
 
-    def total(self, text: str) -> np.ndarray | None:
-        """The sum of the scores of a text's words; None if it has no letter."""
-        total, lettered = np.zeros(len(self.model.languages)), False
+    def total(self, text: str) -> tuple[np.ndarray, float] | None:
+        """The sum of the scores of a text's words, and the share of them that the model knows something of;
+        None if it has no letter."""
+        total, lettered, known = np.zeros(len(self.model.languages)), False, 0
         words = text.split()
         for start in range(0, len(words), self.most // 2):
             part = words[start:start + self.most // 2]
@@ -138,40 +144,47 @@ class _SeenWords(dict):
                 self._score_new()
             lettered = lettered or bool(rows.any())
             total += self.scores[rows].sum(axis=0, dtype=float)
-        return total if lettered else None
+            known += int(self.known[rows].sum())
+        return (total, known / len(words)) if lettered else None
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
-    """Struct of ``lang_pred`` and ``score`` (the language's share of the likelihood, 0 to 1).
+    """Struct of ``lang_pred``, ``score`` (the language's share of the likelihood, 0 to 1) and ``known`` (the
+    share of the text's words that are known, or hold three letters in a row that are).
 
     A null text, a text without letters, or any text for a model that knows no language is
     ``und`` with score 0.
     """
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, known double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         seen = _SeenWords(model)
         for texts in batches:
             found = []
             for text in texts:
-                total = seen.total(text) if text and model.languages else None
-                if total is None:
-                    found.append((UNDETERMINED, 0.0))
+                scored = seen.total(text) if text and model.languages else None
+                if scored is None:
+                    found.append((UNDETERMINED, 0.0, 0.0))
                     continue
+                total, known = scored
                 share = np.exp(total - total.max())
                 best = int(share.argmax())
-                found.append((model.languages[best], float(share[best] / share.sum())))
-            yield pd.DataFrame(found, columns=["lang_pred", "score"])
+                found.append((model.languages[best], float(share[best] / share.sum()), known))
+            yield pd.DataFrame(found, columns=["lang_pred", "score", "known"])
 
     return identify.asNondeterministic()(text)  # else a filter on the result has it computed twice
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, *, least_known: float = 0.25) -> DataFrame:
     """The rows of ``docs`` whose language can be told; a null ``lang`` is filled with it.
 
-    Rows without letters go.  Repeated rows, extra columns and an empty table pass unchanged.
+    Texts without letters go, and those of whose words the model knows less than ``least_known``: noise, and
+    languages it has never seen.  A model that knows no language rejects nothing.  Repeated rows, extra
+    columns and an empty table pass unchanged.
     """
+    if not model.languages:
+        return docs
     found = corpus.packed(docs, language_of(docs["text"], model).alias("found"))
-    found = found.where(F.col("found.lang_pred") != UNDETERMINED)
+    found = found.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.known") >= least_known))
     row = F.col(corpus.ROW)
     lang = F.coalesce(row["lang"], F.col("found.lang_pred")).alias("lang")
     return found.select(*[lang if c == "lang" else row[c].alias(c) for c in docs.columns])

@@ -128,9 +128,9 @@ def training_stream(docs: DataFrame, *, position_column: str | None = None, **op
     """The rows of ``docs`` as training reads them: repeated or left out, sorted by position.
 
     Other options and rules are those of ``mix_sources``; the columns are those of ``docs``, and the
-    position if ``position_column`` names one for it.
+    position if ``position_column`` names one for it (in place of a column of that name in ``docs``).
     """
-    mixed = mix_sources(docs, **options)
+    mixed = mix_sources(docs, keep=[c for c in docs.columns if c != position_column], **options)
     read = mixed.select(corpus.ROW, F.explode("positions").alias("position"))
     return read.sort("position", F.col(f"{corpus.ROW}.doc_id")).select(
         f"{corpus.ROW}.*", *[F.col("position").alias(name) for name in [position_column] if name])

@@ -190,9 +190,15 @@ def learn_lines(docs: DataFrame, labels: DataFrame, *, texts: int = 4_000, seed:
     rows = rows.toPandas()
     if not len(rows):
         return LineModel(np.zeros((FEATURES, 2)), np.zeros((2, 2)))
-    found = measure(*hashing.text_bytes(pa.array(rows["text"], pa.string())))
-    bad = np.repeat(rows["quality"].to_numpy() == 0, np.diff(found.ends))
-    return fit(found.features, found.ends, np.where(bad, BOILERPLATE, CONTENT))
+    data, offsets = hashing.text_bytes(pa.array(rows["text"], pa.string()))
+    features, lines = [], []
+    for first, last in hashing.slices(offsets):
+        found = measure(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
+        features.append(found.features)
+        lines.append(np.diff(found.ends))
+    lines = np.concatenate(lines)
+    bad = np.repeat(rows["quality"].to_numpy() == 0, lines)
+    return fit(np.concatenate(features), np.concatenate(([0], np.cumsum(lines))), np.where(bad, BOILERPLATE, CONTENT))
 
 
 def judge_texts(docs: DataFrame, model: LineModel, *, least_content: float = 0.5) -> DataFrame:
