@@ -6,7 +6,10 @@ that a caller's extra columns can never clash with them.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,3 +46,12 @@ def chunk_count(df: DataFrame, text: str, bytes_per_chunk: int) -> int:
     """How many chunks of about ``bytes_per_chunk`` the column ``text`` fills (1 at least)."""
     total = df.agg(F.sum(F.octet_length(df[text]) + F.lit(16))).first()[0] or 0
     return max(1, math.ceil(total / bytes_per_chunk))
+
+
+def give_back_memory() -> None:
+    """Return what this Python worker has freed to the system: Spark keeps workers for the stages that follow."""
+    gc.collect()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+        if trim is not None:
+            trim(0)

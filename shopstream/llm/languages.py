@@ -170,6 +170,8 @@ def language_of(text: Column, model: LanguageModel) -> Column:
                 best = int(share.argmax())
                 found.append((model.languages[best], float(share[best] / share.sum()), known))
             yield pd.DataFrame(found, columns=["lang_pred", "score", "known"])
+        del seen
+        corpus.give_back_memory()
 
     return identify.asNondeterministic()(text)  # else a filter on the result has it computed twice
 
