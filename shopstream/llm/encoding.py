@@ -1,22 +1,30 @@
 """Token ids of whole texts, with a tokenizer file of the ``tokenizers`` library.
 
 Both kinds of byte-pair files used here never merge across white space, so a text's ids are
-the ids of its words in a row.  Words repeat, and their ids are remembered: most of a corpus
-is then looked up instead of encoded.
+the ids of its words in a row.  Words repeat: each different word of a batch of texts is looked up
+or encoded once, and the texts' ids are gathered from those.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 import re
+import struct
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from shopstream.llm import hashing
 
 ID_TYPE = np.dtype("<u4")
-# White space besides the plain space and the line feed.
-_OTHER_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+# White space beyond ASCII, as the number that its two or three UTF-8 bytes make.
+_WIDE_SPACE = [int.from_bytes(c.encode(), "big") for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
+_ASCII_SPACE = np.array([chr(b).isspace() and b < 0x80 for b in range(256)])
+_PLAIN_WORD = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+BATCH_BYTES = 8 << 20
 
 
 def _byte_letters() -> dict[int, int]:
@@ -27,15 +35,19 @@ def _byte_letters() -> dict[int, int]:
 
 
 class _WordIds(dict):
-    """Ids of words seen so far, as little-endian unsigned 32-bit bytes."""
+    """Ids of words seen lately, a space before them included, as unsigned 32-bit bytes.
+
+    Words seen before the last ``most`` new ones are forgotten, unless they were met again since.
+    """
 
     letters = _byte_letters()
 
-    def __init__(self, tokenizer, before: str, most: int):
+    def __init__(self, tokenizer, most: int):
         super().__init__()
-        self.tokenizer, self.before, self.most = tokenizer, before, most
+        self.tokenizer, self.most, self.older = tokenizer, most, {}
         self.lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
-        self.mark = tokenizer.pre_tokenizer.pre_tokenize_str(before + "a")[0][0][:-1]
+        self.marks = {before: tokenizer.pre_tokenizer.pre_tokenize_str(before + "a")[0][0][:-1] for before in ("", " ")}
+        self.model = tokenizer.model
         self.ends = {"": b"", **{c: self._encoded(c) for c in ".,"}}
 
     def _encoded(self, text: str) -> bytes:
@@ -43,54 +55,88 @@ class _WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most:
+            self.older = dict(self)
             self.clear()
+        self[word] = ids = self.older.get(word) or self._ids(word)
+        return ids
+
+    def _ids(self, word: str) -> bytes:
         plain = _PLAIN_WORD.fullmatch(word)
         if plain:
             # One run of letters: straight to the merges, without the steps that find such runs.
-            letters = plain[1].lower() if self.lower else plain[1]
+            letters = plain[2].lower() if self.lower else plain[2]
             if not letters.isascii():
                 letters = letters.encode().decode("latin-1").translate(self.letters)
-            merged = self.tokenizer.model.tokenize(self.mark + letters)
-            ids = np.array([t.id for t in merged], ID_TYPE).tobytes() + self.ends[plain[2]]
-        else:
-            ids = self._encoded(self.before + word)
-        self[word] = ids
-        return ids
+            merged = self.model.tokenize(self.marks[plain[1]] + letters)
+            return struct.pack(f"<{len(merged)}I", *[t.id for t in merged]) + self.ends[plain[3]]
+        return self._encoded(word)
+
+
+def _is_space(data: np.ndarray, at: np.ndarray, step: int) -> np.ndarray:
+    """Whether the character before (``step`` -1) or after (1) each place is white space."""
+    near = [data[np.clip(at + step * n, 0, len(data) - 1)].astype(np.int32) for n in (1, 2, 3)]
+    first, second, third = near if step > 0 else near[::-1]
+    two = (first << 8) | second if step > 0 else (second << 8) | third
+    return _ASCII_SPACE[near[0]] | np.isin(two, _WIDE_SPACE) | np.isin((first << 16) | (second << 8) | third, _WIDE_SPACE)
 
 
-def _grouped_space(text: str) -> bool:
-    """Whether ``text`` has white space other than single spaces and line feeds between words.
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts can be cut without changing their ids: at single spaces and line feeds inside them.
 
-    How tokenizers group such white space depends on what surrounds it, so these texts are cut
-    only at single spaces.
+    How tokenizers group other white space depends on what surrounds it, so it is never cut.
     """
-    return (text[0] in " \n" or text[-1] in " \n" or "  " in text or "\n\n" in text or " \n" in text
-            or "\n " in text or any(c in text for c in _OTHER_SPACE))
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    at = np.flatnonzero((data == 32) | (data == 10))
+    at = at[~edge[at] & ~edge[at + 1]]
+    at = at[~_is_space(data, at, -1) & ~_is_space(data, at, 1)]
+    edge[at] = True
+    edge[at[data[at] == 10] + 1] = True  # a line feed is a piece of its own, a space goes with the word behind it
+    return np.flatnonzero(edge)
 
 
 class TextEncoder:
-    """Encodes texts exactly as the tokenizer file does, special tokens' names as plain text.
+    """Encodes texts exactly as the tokenizer file does.
 
-    ``most_words`` bounds the memory for remembered words; it doesn't change any result.
+    The name of a special token in a text becomes that token, as the library does by default;
+    ``special_names=False`` reads it as plain text.  ``most_words`` bounds the memory for
+    remembered words; it doesn't change any result.
     """
 
-    def __init__(self, tokenizer_file: str, most_words: int = 400_000):
+    def __init__(self, tokenizer_file: str, *, special_names: bool = True, most_words: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        self._first = _WordIds(tokenizer, "", most_words // 4)
-        self._after_space = _WordIds(tokenizer, " ", most_words)
-        self._line_end = self._first["\n"]
+        tokenizer.encode_special_tokens = not special_names
+        self._words = _WordIds(tokenizer, most_words)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit bytes; none for null."""
-        if not text:
-            return b""
-        if _grouped_space(text):
-            return self._words(_SINGLE_SPACE.split(text))
-        return self._line_end.join([self._words(line.split(" ")) for line in text.split("\n")])
-
-    def _words(self, words: list[str]) -> bytes:
-        return self._first[words[0]] + b"".join(map(self._after_space.__getitem__, words[1:]))
+        return next(self.encode_all(pa.array([text], pa.string())))
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The same for every text of an Arrow column, in order."""
+        data, offsets = hashing.text_bytes(texts)
+        for first, last in hashing.slices(offsets, BATCH_BYTES):
+            begin = offsets[first]
+            yield from self._encoded(np.ascontiguousarray(data[begin:offsets[last]]), offsets[first:last + 1] - begin)
+
+    def _encoded(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:
+        starts = _word_starts(data, offsets)
+        pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data))
+        pieces = pieces.dictionary_encode()
+        known = list(map(self._words.__getitem__, pieces.dictionary.to_pylist()))
+        stops = np.cumsum(np.fromiter(map(len, known), np.int64, len(known))) // ID_TYPE.itemsize
+        words = pa.LargeListArray.from_arrays(np.concatenate(([0], stops)), np.frombuffer(b"".join(known), ID_TYPE))
+        found = pc.take(words, pieces.indices)
+        ids = memoryview(found.values.to_numpy()).cast("B")
+        bounds = found.offsets.to_numpy()[np.searchsorted(starts, offsets)] * ID_TYPE.itemsize
+        for start, stop in zip(bounds[:-1], bounds[1:]):
+            yield bytes(ids[start:stop])
+
+
+@functools.lru_cache(maxsize=1)
+def worker_encoder(tokenizer_file: str) -> TextEncoder:
+    """An encoder that stays with its Python worker, so that later tasks know the words of earlier ones."""
+    return TextEncoder(tokenizer_file)

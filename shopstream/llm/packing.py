@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shopstream import session
 from shopstream.llm import corpus
-from shopstream.llm.encoding import ID_TYPE, TextEncoder
+from shopstream.llm.encoding import ID_TYPE, worker_encoder
 
 PIECES_PER_BLOCK = 50_000
 PLAN_SCHEMA = ("of_length bigint, from_rank bigint, to_rank bigint, first_sequence bigint, copies bigint, "
@@ -42,11 +42,11 @@ def token_pieces(docs: DataFrame, *, tokenizer_file: str, end_id: int, sequence_
     width = ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = worker_encoder(tokenizer_file)
         for batch in batches:
             rows = []
-            for doc_id, text, place in zip(batch["doc_id"].to_pylist(), batch["text"], batch["place"].to_pylist()):
-                ids = encoder.encode(text.as_py()) + end
+            for doc_id, ids, place in zip(batch["doc_id"].to_pylist(), encoder.encode_all(batch["text"]), batch["place"].to_pylist()):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), sequence_length * width)):
                     part = ids[at:at + sequence_length * width]
                     rows.append((doc_id, piece, at // width, len(part) // width, zlib.crc32(part), place))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shopstream import session
 from shopstream.llm import corpus
-from shopstream.llm.encoding import ID_TYPE, TextEncoder
+from shopstream.llm.encoding import ID_TYPE, worker_encoder
 from shopstream.llm.grammar import Grammar, compress
 
 SHARD_SCHEMA = ("part int, shard int, doc_ids array<bigint>, left binary, right binary, lengths binary, "
@@ -59,7 +59,7 @@ def write_token_files(docs: DataFrame, path: str, *, tokenizer_file: str, end_id
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = worker_encoder(tokenizer_file)
         part, number = TaskContext.get().partitionId(), 0
         doc_ids: list = []
         texts: list[bytes] = []
@@ -75,8 +75,8 @@ def write_token_files(docs: DataFrame, path: str, *, tokenizer_file: str, end_id
             return pa.RecordBatch.from_pylist([row], schema=_SHARD_ARROW)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoder.encode(text.as_py()) + end
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode_all(batch["text"])):
+                ids += end
                 doc_ids.append(doc_id)
                 texts.append(ids)
                 held += len(ids) // ID_TYPE.itemsize

@@ -2,12 +2,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shopstream import session
-from shopstream.llm import packing, token_files
+from shopstream.llm import encoding, packing, token_files
 from shopstream.llm.encoding import ID_TYPE, TextEncoder
 from shopstream.llm.grammar import compress
 
@@ -19,17 +20,38 @@ SCHEMA = "doc_id bigint, text string, start string"
 def tokenizer(name):
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoder_equals_the_tokenizer(name):
-    plain, encoder = tokenizer(name), TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name), most_words=8)
-    for text in ODD_TEXTS:
-        assert np.frombuffer(encoder.encode(text), ID_TYPE).tolist() == plain.encode(text, add_special_tokens=False).ids, text
-    assert encoder.encode(None) == b""
+@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
+def encoders(request):
+    return tokenizer(request.param), TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], request.param), most_words=8)
+
+
+def same_ids(encoders, texts):
+    plain, encoder = encoders
+    for text, ids in zip(texts, encoder.encode_all(pa.array(texts, pa.string())), strict=True):
+        assert np.frombuffer(ids, ID_TYPE).tolist() == plain.encode(text or "", add_special_tokens=False).ids, text
+        assert encoder.encode(text) == ids
+
+
+def test_encoder_equals_the_tokenizer(encoders, monkeypatch):
+    same_ids(encoders, [*ODD_TEXTS, None, "a<|endoftext|>b c<|endoftext|> d\n<|endoftext|>", *ODD_TEXTS[::-1]])
+    monkeypatch.setattr(encoding, "BATCH_BYTES", 10)
+    same_ids(encoders, ODD_TEXTS)
+    assert encoders[1].encode(None) == b""
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text(st.sampled_from("aB é.'\n\t\x85\xa0\u2003\u3000“日1 "), max_size=12), min_size=1, max_size=4))
+def test_white_space_of_all_kinds(encoders, texts):
+    same_ids(encoders, texts)
+
+
+def test_special_names_as_plain_text():
+    name = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert np.frombuffer(TextEncoder(name).encode("<|endoftext|>"), ID_TYPE).tolist() == [50256]
+    assert len(TextEncoder(name, special_names=False).encode("<|endoftext|>")) == 7 * ID_TYPE.itemsize
 
 
 @settings(max_examples=60, deadline=None)
