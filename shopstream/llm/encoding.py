@@ -24,7 +24,7 @@ ID_TYPE = np.dtype("<u4")
 _WIDE_SPACE = [int.from_bytes(c.encode(), "big") for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
 _ASCII_SPACE = np.array([chr(b).isspace() and b < 0x80 for b in range(256)])
 _PLAIN_WORD = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 32 << 20
 
 
 def _byte_letters() -> dict[int, int]:
@@ -74,10 +74,14 @@ class _WordIds(dict):
 
 def _is_space(data: np.ndarray, at: np.ndarray, step: int) -> np.ndarray:
     """Whether the character before (``step`` -1) or after (1) each place is white space."""
-    near = [data[np.clip(at + step * n, 0, len(data) - 1)].astype(np.int32) for n in (1, 2, 3)]
-    first, second, third = near if step > 0 else near[::-1]
+    near = data[at + step]
+    space = _ASCII_SPACE[near]
+    wide = np.flatnonzero(near >= 0x80)
+    first, second, third = (data[np.clip(at[wide] + n, 0, len(data) - 1)].astype(np.int32)
+                            for n in ((1, 2, 3) if step > 0 else (-3, -2, -1)))
     two = (first << 8) | second if step > 0 else (second << 8) | third
-    return _ASCII_SPACE[near[0]] | np.isin(two, _WIDE_SPACE) | np.isin((first << 16) | (second << 8) | third, _WIDE_SPACE)
+    space[wide] = np.isin(two, _WIDE_SPACE) | np.isin((first << 16) | (second << 8) | third, _WIDE_SPACE)
+    return space
 
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
