@@ -24,6 +24,9 @@ from shopstream.llm import corpus
 
 IDS_PER_BLOCK = 50_000
 VECTORS_PER_PART = 20_000
+LEAVES_PER_TREE = 500
+QUERIES_AT_ONCE = 250
+PAIRS_AT_ONCE = 1_000_000
 
 
 @dataclass
@@ -125,7 +128,8 @@ def nearest_neighbours(table: DataFrame, *, id_column: str = "vec_id", vector_co
     indexed.  A query looks through leaves that together hold ``share`` times as many vectors as the
     table, each tree counted, and ``candidates`` at least; a table with fewer is searched whole.  The
     share decides the recall: vectors without clusters need much of the table for nine in ten true
-    neighbours, clustered ones far less.
+    neighbours, clustered ones far less.  Leaves hold ``leaf_size`` vectors, or more in a large table, so
+    that a query looks through no more leaves as the table grows.
 
     Unusable vectors (see ``usable_vectors``), vectors of another length than most and rows without an
     id take no part.  Of a repeated id with equal vectors one counts.  Equal vectors are indexed
@@ -149,50 +153,72 @@ def nearest_neighbours(table: DataFrame, *, id_column: str = "vec_id", vector_co
     draw = F.pmod(F.xxhash64(F.lit(9), "vector"), F.lit(1_000_000))
     sample = distinct.where(draw < math.ceil(1_000_000 * sample_rows / total)).select("vector").toPandas()
     sample = np.stack(sample["vector"].to_numpy()).astype(np.float32) if len(sample) else np.zeros((1, lengths["length"]), np.float32)
+    leaf_size = max(leaf_size, math.ceil(total / LEAVES_PER_TREE))
     forest = grow_forest(sample, trees, max(4, math.ceil(leaf_size * len(sample) / total)))
     share = max(share, candidates / total) if candidates < total else float("inf")
 
+    def leaves_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield pd.DataFrame({"leaf": forest.leaves_of(np.stack(batch["vector"].to_numpy())).ravel()})
+
+    # A leaf with many vectors is searched in parts, each a task; there are no more leaves than the sample has vectors.
+    parts = {r["leaf"]: math.ceil(r["n"] / VECTORS_PER_PART)
+             for r in distinct.select("vector").mapInPandas(leaves_of, "leaf bigint").groupBy("leaf").agg(F.count("*").alias("n"))
+             .where(F.col("n") > VECTORS_PER_PART).collect()}
+    tasks = math.ceil(total * trees / VECTORS_PER_PART)
+
+    def task_of(leaf: int, part: int) -> int:
+        return -1 - (leaf << 24) - part if leaf in parts else leaf % tasks
+
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                leaves = forest.leaves_of(np.stack(batch["vector"].to_numpy()))
-                yield pd.concat([batch.assign(leaf=column) for column in leaves.T])
+                for leaves in forest.leaves_of(np.stack(batch["vector"].to_numpy())).T:
+                    task = [task_of(leaf, ids[0] % parts.get(leaf, 1)) for leaf, ids in zip(leaves.tolist(), batch["ids"])]
+                    yield batch.assign(leaf=leaves, task=task)
 
     def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            leaves = [forest.search(v, share) for v in batch["vector"]]
-            yield batch.assign(leaf=leaves).explode("leaf").astype({"leaf": "int64"}) if len(batch) else batch.assign(leaf=0)
-
-    index = distinct.mapInPandas(indexed, "vector array<float>, ids array<bigint>, leaf bigint")
+            for first in range(0, len(batch), QUERIES_AT_ONCE):
+                some = batch.iloc[first:first + QUERIES_AT_ONCE]
+                rows = []
+                for query_id, vector in zip(some["vec_id"], some["vector"]):
+                    wanted = defaultdict(list)
+                    for leaf in forest.search(vector, share):
+                        for part in range(parts.get(leaf, 1)):
+                            wanted[task_of(leaf, part)].append(leaf)
+                    rows += [(query_id, vector, task, leaves) for task, leaves in wanted.items()]
+                yield pd.DataFrame(rows, columns=["vec_id", "vector", "task", "leaves"])
+
+    index = distinct.mapInPandas(indexed, "vector array<float>, ids array<bigint>, leaf bigint, task bigint")
     queries = rows.where(F.col("vec_id") % query_step == 0).dropDuplicates(["vec_id", "vector"])
-    queries = queries.mapInPandas(asked, "vec_id bigint, vector array<float>, leaf bigint")
-
-    # A leaf with many vectors is searched in parts; there are no more leaves than the sample has vectors.
-    parts = {r["leaf"]: math.ceil(r["n"] / VECTORS_PER_PART)
-             for r in index.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") > VECTORS_PER_PART).collect()}
-    of_leaf = F.create_map(*[F.lit(x) for item in parts.items() for x in item]) if parts else F.create_map(F.lit(-1), F.lit(1))
-    in_parts = F.coalesce(F.try_element_at(of_leaf, F.col("leaf").cast("int")), F.lit(1))
-    tasks = math.ceil(total * trees / VECTORS_PER_PART)
-    task = F.when(F.col("part") > 0, F.xxhash64("leaf", "part")).otherwise(F.pmod(F.xxhash64("leaf"), F.lit(tasks)))
-    index = index.withColumn("part", F.pmod(F.xxhash64("vector"), in_parts)).withColumn("task", task)
-    queries = queries.withColumn("part", F.explode(F.sequence(F.lit(0), in_parts - 1))).withColumn("task", task)
+    queries = queries.repartition(math.ceil(lengths["n"] / query_step / QUERIES_AT_ONCE), "vec_id") \
+        .mapInPandas(asked, "vec_id bigint, vector array<float>, task bigint, leaves array<bigint>")
 
     def ranked(queries: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
-        best: dict[int, dict[int, float]] = defaultdict(dict)
-        members = {key: rows for key, rows in index.groupby(["leaf", "part"])} if len(queries) else {}
-        for key, asking in queries.groupby(["leaf", "part"]):
-            if key not in members:
-                continue
-            vectors = np.stack(members[key]["vector"].to_numpy()).astype(np.float64)
-            ids = members[key]["ids"].to_numpy()
-            for query_id, vector in zip(asking["vec_id"], asking["vector"]):
-                distance = np.sqrt(np.square(vectors - np.asarray(vector, np.float64)).sum(axis=1))
-                edge = np.partition(distance, k)[k] if len(distance) > k + 1 else np.inf
-                best[query_id].update((other, distance[i]) for i in np.flatnonzero(distance <= edge)
-                                      for other in ids[i] if other != query_id)
-        found = [(query_id, other, score) for query_id, near in best.items()
-                 for score, other in heapq.nsmallest(k, ((d, i) for i, d in near.items()))]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        asking = defaultdict(list)
+        for row, leaves in enumerate(queries["leaves"]):
+            for leaf in leaves:
+                asking[leaf].append(row)
+        for leaf, members in index.groupby("leaf") if asking else ():
+            vectors, ids = np.stack(members["vector"].to_numpy()).astype(np.float64), members["ids"].to_numpy()
+            squares = np.square(vectors).sum(axis=1)
+            at_once = max(1, PAIRS_AT_ONCE // len(vectors))
+            for first in range(0, len(asking[leaf]), at_once):
+                some = queries.iloc[asking[leaf][first:first + at_once]]
+                points = np.stack(some["vector"].to_numpy()).astype(np.float64)
+                own = np.square(points).sum(axis=1)[:, None]
+                # Rounding can shift these squared distances a little; what may be near enough is measured exactly.
+                about = own + squares - 2 * (points @ vectors.T)
+                edge = np.partition(about, k, axis=1)[:, k:k + 1] if len(vectors) > k + 1 else np.inf
+                row, near = np.nonzero(about <= edge + 1e-12 * (own + squares.max()))
+                distance = np.sqrt(np.square(vectors[near] - points[row]).sum(axis=1))
+                found.append(pd.DataFrame({"query_id": some["vec_id"].to_numpy()[row], "vec_id": ids[near], "score": distance}).explode("vec_id"))
+        pairs = pd.concat(found).astype({"query_id": "int64", "vec_id": "int64"})
+        pairs = pairs[pairs["query_id"] != pairs["vec_id"]].drop_duplicates(["query_id", "vec_id", "score"])
+        return pairs.sort_values(["score", "vec_id"]).groupby("query_id").head(k)
 
     found = queries.groupBy("task").cogroup(index.groupBy("task")).applyInPandas(
         ranked, "query_id bigint, vec_id bigint, score double")

@@ -169,3 +169,16 @@ def test_neighbours_recall(spark):
     found = {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(table, candidates=3000, sample_rows=2000).collect()}
     wanted = {(q, v) for q, _, v in exact(vectors, 10)}
     assert len(found & wanted) >= 0.9 * len(wanted)
+
+
+def test_a_query_looks_through_no_more_leaves_in_a_large_table(spark, monkeypatch):
+    draw = np.random.default_rng(6)
+    vectors = [(i, v) for i, v in enumerate(np.float32(draw.normal(size=(4000, 8))).tolist())]
+    grown = []
+    grow = neighbours.grow_forest
+    monkeypatch.setattr(neighbours, "grow_forest", lambda *a: grown.append(grow(*a)) or grown[-1])
+    monkeypatch.setattr(neighbours, "LEAVES_PER_TREE", 10, raising=False)
+    monkeypatch.setattr(neighbours, "VECTORS_PER_PART", 150)
+    found = neighbours.nearest_neighbours(spark.createDataFrame(vectors, "vec_id bigint, embedding array<float>"), leaf_size=5)
+    assert {(r.query_id, r.rank, r.vec_id) for r in found.collect()} == exact(vectors, 10)
+    assert len(grown[0].shares) <= 12 * 40
