@@ -1,8 +1,12 @@
 """What one task holds or writes doesn't grow with the table."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from shopstream.operators import launches, orders
 from shopstream.sources import replay
+from shopstream.streaming import common, dau_stream
 
 
 def made_up_records(spark, n=600):
@@ -14,7 +18,48 @@ def made_up_records(spark, n=600):
                                  F.timestamp_millis(ts).alias("bus_ts"), value.alias("value"))
 
 
+def dealt(df, *columns):
+    """Into how many tasks the plan deals rows by ``columns``."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    keys = ", ".join(rf"{c}#\d+L?" for c in columns)
+    return {int(n) for n in re.findall(rf"RepartitionByExpression \[{keys}\], (\d+)", plan)}
+
+
+def stored(spark, tmp_path, monkeypatch):
+    made_up_records(spark).write.parquet(f"{tmp_path}/records")
+    records = spark.read.parquet(f"{tmp_path}/records")
+    monkeypatch.setattr(replay, "TASK_BYTES", replay.stored_bytes(records) // 40, raising=False)
+    return records
+
+
+def test_sales_are_dealt_by_the_size_of_the_logs(spark, tmp_path, monkeypatch):
+    valid = launches.parse_startup_logs(stored(spark, tmp_path, monkeypatch))
+    placed = spark.createDataFrame([("5", 1_762_400_000_000)], "user_id string, placed_ms bigint")
+    found = orders.with_last_launch(placed, valid)
+    assert min(dealt(found, "user_id", "span")) >= 40 and min(dealt(found, "user_id")) >= 40
+
 
 def test_a_replayed_table_has_small_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(replay, "stored_bytes", lambda df: 1 << 30)
     assert replay.stage_as_files(made_up_records(spark), "bus_offset", f"{tmp_path}/landing") >= 60
+
+
+def batch_writes(spark, tmp_path, monkeypatch):
+    """One micro-batch of many tasks, and the plans of what it wrote."""
+    plans, write = [], common.write_batch
+    monkeypatch.setattr(common, "write_batch", lambda df, *a: (plans.append(df._jdf.queryExecution().optimizedPlan().toString()), write(df, *a)))
+    with common.settings(spark, {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false"}):
+        new = dau_stream.first_launches_of_batches(made_up_records(spark), spark.createDataFrame([], dau_stream.IMPORTED_SCHEMA))
+        dau_stream.write_first_launches(new, 0, dau_stream.DauStreamLayout(f"{tmp_path}/dau"))
+    return plans
+
+
+def test_totals_of_a_batch_are_summed_in_many_tasks(spark, tmp_path, monkeypatch):
+    assert "Repartition 1, true" in batch_writes(spark, tmp_path, monkeypatch)[-1]
+
+
+def test_a_batch_writes_few_files_for_a_day(spark, tmp_path, monkeypatch):
+    batch_writes(spark, tmp_path, monkeypatch)
+    days = list((tmp_path / "dau/dau").glob("log_date=*/batch_id=0"))
+    assert len(days) == 3 and all(len(list(day.glob("part-*"))) <= 8 for day in days)
+    assert spark.read.parquet(f"{tmp_path}/dau/dau").count() == 600
