@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shopstream.functions import jsontext as J
 from shopstream.functions import timefn
 from shopstream.operators.launches import EVENT_TOPIC
+from shopstream.sources.replay import shuffle_tasks
 
 
 def seen_dates(seen: DataFrame) -> DataFrame:
@@ -65,12 +66,13 @@ def assign_sessions(launches: DataFrame, records: DataFrame) -> DataFrame:
     starts = launches.select("mid", "ts").distinct().withColumn("is_event", F.lit(False))
     events = distinct_events(records).where("mid IS NOT NULL AND ts IS NOT NULL").select("mid", "ts", F.lit(True).alias("is_event"))
     hour = F.call_function("div", F.col("ts"), F.lit(timefn.MS_PER_HOUR))
-    logs = starts.unionByName(events).withColumn("hour", hour)
+    tasks = shuffle_tasks(records)
+    logs = starts.unionByName(events).withColumn("hour", hour).repartition(tasks, "mid", "hour")
     launch = F.when(~F.col("is_event"), F.col("ts"))
     so_far = Window.partitionBy("mid", "hour").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     logs = logs.withColumn("within", F.max(launch).over(so_far))
     earlier = Window.partitionBy("mid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = logs.groupBy("mid", "hour").agg(F.max(launch).alias("last")) \
+    carried = logs.groupBy("mid", "hour").agg(F.max(launch).alias("last")).repartition(tasks, "mid") \
         .select("mid", "hour", F.max("last").over(earlier).alias("carried"))
     return logs.join(carried, ["mid", "hour"]).select(
         "mid", "ts", F.coalesce("within", "carried").alias("start_ts"), "is_event")

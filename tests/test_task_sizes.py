@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from shopstream.operators import launches, orders
+from shopstream.operators import engagement, launches, orders
 from shopstream.sources import replay
 from shopstream.streaming import common, dau_stream
 
@@ -39,6 +39,12 @@ def test_sales_are_dealt_by_the_size_of_the_logs(spark, tmp_path, monkeypatch):
     assert min(dealt(found, "user_id", "span")) >= 40 and min(dealt(found, "user_id")) >= 40
 
 
+def test_sessions_are_dealt_by_the_size_of_the_logs(spark, tmp_path, monkeypatch):
+    records = stored(spark, tmp_path, monkeypatch)
+    found = engagement.assign_sessions(launches.valid_launches(records), records)
+    assert min(dealt(found, "mid", "hour")) >= 40 and min(dealt(found, "mid")) >= 40
+
+
 def test_a_replayed_table_has_small_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(replay, "stored_bytes", lambda df: 1 << 30)
     assert replay.stage_as_files(made_up_records(spark), "bus_offset", f"{tmp_path}/landing") >= 60
