@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from shopstream.operators import engagement, launches, orders
-from shopstream.sources import replay
+from shopstream.sources import replay, tables
 from shopstream.streaming import common, dau_stream
 
 
@@ -69,3 +69,14 @@ def test_a_batch_writes_few_files_for_a_day(spark, tmp_path, monkeypatch):
     days = list((tmp_path / "dau/dau").glob("log_date=*/batch_id=0"))
     assert len(days) == 3 and all(len(list(day.glob("part-*"))) <= 8 for day in days)
     assert spark.read.parquet(f"{tmp_path}/dau/dau").count() == 600
+
+
+def test_literal_batches_are_sorted_in_small_tasks(spark, tmp_path, monkeypatch):
+    sizes, name = [], "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    monkeypatch.setattr(dau_stream, "literal_batch", lambda spark, batch, *a: sizes.append(batch.sparkSession.conf.get(name)))
+    before = spark.conf.get(name)
+    made_up_records(spark).write.parquet(f"{tmp_path}/landing")
+    stream = common.file_stream(spark, f"{tmp_path}/landing", tables.LOG_RECORDS_SCHEMA, 100)
+    seen = spark.createDataFrame([], dau_stream.IMPORTED_SCHEMA)
+    common.run_to_end(dau_stream.start_literal_stream(spark, stream, seen, f"{tmp_path}/dau", common.DRAIN))
+    assert [int(size.rstrip("b")) for size in sizes] == [replay.TASK_BYTES] and spark.conf.get(name) == before
