@@ -16,6 +16,8 @@ _SYMBOL = np.uint32
 # Marks a document's last symbol while pairs are replaced; ids and rules stay below it.
 _LAST = _SYMBOL(1 << 31)
 FIRST_RULE = 1 << 18
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_SLOT_BITS = 18
 
 
 @dataclass
@@ -68,6 +70,23 @@ def _frequent_pairs(pairs: np.ndarray, least: int, band: int) -> np.ndarray:
     return ordered[starts[counts >= max(least, counts.max() // band)]]
 
 
+def _places(wanted: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``pairs`` are among the distinct pairs ``wanted`` (sorted), and each one's place there.
+
+    A table by hash finds nearly all; only where several wanted pairs share a slot is there a search.
+    """
+    slots, crowded = np.zeros(1 << _SLOT_BITS, np.int32), np.zeros(1 << _SLOT_BITS, bool)
+    hashed = (wanted * _SPREAD) >> np.uint64(64 - _SLOT_BITS)
+    slots[hashed] = np.arange(len(wanted))
+    crowded[hashed[slots[hashed] != np.arange(len(wanted))]] = True
+    hashed = (pairs * _SPREAD) >> np.uint64(64 - _SLOT_BITS)
+    place = slots[hashed]
+    search = np.flatnonzero(crowded[hashed])
+    place[search] = np.minimum(np.searchsorted(wanted, pairs[search]), len(wanted) - 1)
+    found = np.flatnonzero(wanted[place] == pairs)
+    return found, place[found]
+
+
 def compress(ids: np.ndarray, document_lengths: np.ndarray, *, least_count: int = 16, band: int = 1_000,
              least_gain: float = 0.02) -> Grammar:
     """Build the grammar of the documents whose ids lie one after the other in ``ids``.
@@ -93,9 +112,8 @@ def compress(ids: np.ndarray, document_lengths: np.ndarray, *, least_count: int
         starts_pair[(chosen >> np.uint64(32)).astype(np.int64)] = True
         at = np.flatnonzero(open_)
         at = at[starts_pair[symbols[at]]]
-        rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
-        match = chosen[rule] == pairs[at]
-        at, rule = at[match], rule[match]
+        match, rule = _places(chosen, pairs[at])
+        at = at[match]
         # Of matches that overlap, every other one is replaced, from the left.
         order = np.arange(len(at))
         begins = np.concatenate(([True], np.diff(at) > 1))
