@@ -8,9 +8,9 @@ or encoded once, and the texts' ids are gathered from those.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
-import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +23,11 @@ ID_TYPE = np.dtype("<u4")
 # White space beyond ASCII, as the number that its two or three UTF-8 bytes make.
 _WIDE_SPACE = [int.from_bytes(c.encode(), "big") for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
 _ASCII_SPACE = np.array([chr(b).isspace() and b < 0x80 for b in range(256)])
-_PLAIN_WORD = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-BATCH_BYTES = 32 << 20
+# Letters, and behind them a few signs, which tokenizers take as a piece of their own.
+_PLAIN_WORD = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&)*,.:;<>?|]{0,3})")
+# Few different words at a time: their table stays in the processor's cache, and no task holds much beside its texts.
+BATCH_BYTES = 4 << 20
+WORDS_AT_ONCE = 10_000
 
 
 def _byte_letters() -> dict[int, int]:
@@ -34,8 +37,8 @@ def _byte_letters() -> dict[int, int]:
     return {b: b for b in shown} | {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
 
 
-class _WordIds(dict):
-    """Ids of words seen lately, a space before them included, as unsigned 32-bit bytes.
+class _WordIds:
+    """Ids of words (UTF-8) seen lately, a space before them included, as unsigned 32-bit bytes.
 
     Words seen before the last ``most`` new ones are forgotten, unless they were met again since.
     """
@@ -43,33 +46,54 @@ class _WordIds(dict):
     letters = _byte_letters()
 
     def __init__(self, tokenizer, most: int):
-        super().__init__()
-        self.tokenizer, self.most, self.older = tokenizer, most, {}
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer, self.most, self.newer, self.older = tokenizer, most, {}, {}
         self.lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
-        self.marks = {before: tokenizer.pre_tokenizer.pre_tokenize_str(before + "a")[0][0][:-1] for before in ("", " ")}
-        self.model = tokenizer.model
-        self.ends = {"": b"", **{c: self._encoded(c) for c in ".,"}}
+        self.with_space = len(tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0]) == 2
+        self.signs = functools.cache(self._encoded)
+        # The merges alone, for many words with a line feed between them.
+        self.merges = Tokenizer(tokenizer.model)
+        self.merges.pre_tokenizer = pre_tokenizers.Split(chr(self.letters[10]), "isolated")
+        self.line_feed, = self.merges.encode(chr(self.letters[10])).ids
 
     def _encoded(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most:
-            self.older = dict(self)
-            self.clear()
-        self[word] = ids = self.older.get(word) or self._ids(word)
-        return ids
-
-    def _ids(self, word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if plain:
-            # One run of letters: straight to the merges, without the steps that find such runs.
-            letters = plain[2].lower() if self.lower else plain[2]
-            if not letters.isascii():
-                letters = letters.encode().decode("latin-1").translate(self.letters)
-            merged = self.model.tokenize(self.marks[plain[1]] + letters)
-            return struct.pack(f"<{len(merged)}I", *[t.id for t in merged]) + self.ends[plain[3]]
-        return self._encoded(word)
+    def look_up(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each of some different words."""
+        if len(self.newer) >= self.most:
+            self.older, self.newer = self.newer, {}
+        newer, older = self.newer, self.older
+        missing = [w for w in words if w not in newer]
+        newer.update((w, older[w]) for w in missing if w in older)
+        new = [w for w in missing if w not in older]
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            self._add(new[at:at + WORDS_AT_ONCE])
+        return [newer[w] for w in words]
+
+    def _add(self, words: list[bytes]) -> None:
+        runs, plain, ends = [], [], []
+        for word in words:
+            text = word.decode()
+            found = _PLAIN_WORD.fullmatch(text)
+            if found:
+                # One run of letters: straight to the merges, without the steps that find such runs.
+                space, letters, end = found.groups()
+                runs.append(space + letters if self.with_space else letters)
+                plain.append(word)
+                ends.append(self.signs(end))
+            else:
+                self.newer[word] = self._encoded(text)
+        if not plain:
+            return
+        text = "\n".join([*runs, ""])
+        text = (text.lower() if self.lower else text).encode().decode("latin-1").translate(self.letters)
+        ids = np.array(self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+        stops = np.flatnonzero(ids == self.line_feed) * ID_TYPE.itemsize
+        starts, ids = [0, *(stops[:-1] + ID_TYPE.itemsize).tolist()], ids.tobytes()
+        self.newer.update((word, ids[start:stop] + end)
+                          for word, start, stop, end in zip(plain, starts, stops.tolist(), ends, strict=True))
 
 
 def _is_space(data: np.ndarray, at: np.ndarray, step: int) -> np.ndarray:
@@ -130,7 +154,9 @@ class TextEncoder:
         starts = _word_starts(data, offsets)
         pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data))
         pieces = pieces.dictionary_encode()
-        known = list(map(self._words.__getitem__, pieces.dictionary.to_pylist()))
+        _, ends, different = pieces.dictionary.buffers()
+        ends, different = np.frombuffer(ends, np.int64)[:len(pieces.dictionary) + 1].tolist(), different.to_pybytes() if different else b""
+        known = self._words.look_up([different[start:stop] for start, stop in itertools.pairwise(ends)])
         stops = np.cumsum(np.fromiter(map(len, known), np.int64, len(known))) // ID_TYPE.itemsize
         words = pa.LargeListArray.from_arrays(np.concatenate(([0], stops)), np.frombuffer(b"".join(known), ID_TYPE))
         found = pc.take(words, pieces.indices)

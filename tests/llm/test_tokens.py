@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shopstream import session
-from shopstream.llm import encoding, packing, token_files
+from shopstream.llm import encoding, grammar, packing, token_files
 from shopstream.llm.encoding import ID_TYPE, TextEncoder
 from shopstream.llm.grammar import compress
 
@@ -54,6 +54,25 @@ def test_special_names_as_plain_text():
     assert len(TextEncoder(name, special_names=False).encode("<|endoftext|>")) == 7 * ID_TYPE.itemsize
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_merged_together(file, monkeypatch):
+    name = os.path.join(os.environ["TOKENIZER_DIR"], file)
+    words = [f"{a}{b}{end}" for a in ("Ab", "çe", "x") for b in "abcdefghij" for end in ("", ".", "###", "<|>", "?!,")]
+    same_ids((tokenizer(file), TextEncoder(name)), [" ".join(words), "\n".join(words)])
+    alone = []
+    monkeypatch.setattr(encoding._WordIds, "_encoded", lambda self, text, f=encoding._WordIds._encoded: (alone.append(text), f(self, text))[1])
+    encoder = TextEncoder(name)
+    encoder.encode(" ".join(words))
+    assert len(alone) <= 10
+
+
+def test_pairs_that_share_a_slot_are_found(monkeypatch):
+    monkeypatch.setattr(grammar, "_SLOT_BITS", 2)
+    wanted, pairs = np.arange(0, 60, 3, dtype=np.uint64), np.arange(70, dtype=np.uint64)
+    found, place = grammar._places(wanted, pairs)
+    assert found.tolist() == list(range(0, 60, 3)) and place.tolist() == list(range(20))
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 3), min_size=1, max_size=60), min_size=1, max_size=8))
 def test_grammar_round_trip_and_random_access(documents):
