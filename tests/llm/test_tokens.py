@@ -48,6 +48,18 @@ def test_white_space_of_all_kinds(encoders, texts):
     same_ids(encoders, texts)
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.text(st.sampled_from("asTBéÀ×÷'-.,<|>_1\u0301\u0338日 \n"), max_size=12), min_size=1, max_size=4))
+def test_signs_beside_letters(encoders, texts):
+    same_ids(encoders, [*texts, "a<|endoftext|>b, it's 'twas l'eau-de-vie. (É) x<|endoftext|>."])
+
+
+def test_a_word_is_encoded_once_whatever_signs_follow():
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder.encode(" ".join(f"w{a}{sign}" for a in "abcdefghij" for sign in (".", ",", ";", "!", "-é", ")")))
+    assert len(encoder._words.newer) <= 20
+
+
 def test_special_names_as_plain_text():
     name = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     assert np.frombuffer(TextEncoder(name).encode("<|endoftext|>"), ID_TYPE).tolist() == [50256]
