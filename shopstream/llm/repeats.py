@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
@@ -142,13 +142,14 @@ def _counted_runs(texts: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
                             for s in segments for start in range(s["first"], s["last"] + 1)], pa.binary())
         return pa.RecordBatch.from_arrays([*columns.values(), at, digests], names=[*columns, "at", "digest"])
 
-    strings = session.materialize(_read_segments(
-        texts, kinds, cut, "anchor bigint, content bigint, copies bigint, at bigint, digest binary"))
+    # Not materialized: the texts are shuffled once for this and for the segments that are sorted.
+    strings = _read_segments(texts, kinds, cut, "anchor bigint, content bigint, copies bigint, at bigint, digest binary")
     # Two places differ in their segment or in their place there; a repeated row's text was read more than once.
-    again = (F.max("copies") > 1) | (F.min("content") != F.max("content")) | (F.min("at") != F.max("at"))
-    again = strings.groupBy("digest").agg(again.alias("again")).where("again").select("digest")
+    same = Window.partitionBy("digest")
+    again = ((F.max("copies").over(same) > 1) | (F.min("content").over(same) != F.max("content").over(same))
+             | (F.min("at").over(same) != F.max("at").over(same)))
     # The starts of a segment are less than ``length`` apart, so that what its repeated strings cover has no gap.
-    return (strings.join(again, "digest").groupBy("anchor", "content")
+    return (strings.withColumn("again", again).where("again").groupBy("anchor", "content")
             .agg(F.min("at").alias("from"), F.max("at").alias("to")))
 
 

@@ -182,3 +182,15 @@ def test_a_query_looks_through_no_more_leaves_in_a_large_table(spark, monkeypatc
     found = neighbours.nearest_neighbours(spark.createDataFrame(vectors, "vec_id bigint, embedding array<float>"), leaf_size=5)
     assert {(r.query_id, r.rank, r.vec_id) for r in found.collect()} == exact(vectors, 10)
     assert len(grown[0].shares) <= 12 * 40
+
+
+def test_strings_of_crowded_anchors_are_not_stored(spark, monkeypatch):
+    # Made-up texts: one line with other text around it each time.
+    line = "".join(chr(97 + i * i % 26) for i in range(230))
+    docs = spark.createDataFrame([(i, f"{i * 7919:060d}{line}{i * 104729:060d}") for i in range(12)], "doc_id bigint, text string")
+    stored, keep = [], repeats.session.materialize
+    monkeypatch.setattr(repeats, "SEGMENTS_PER_TASK", 4)
+    monkeypatch.setattr(repeats.session, "materialize", lambda df: (stored.append(df.columns), keep(df))[1])
+    found = repeats.repeated_spans(docs).select("spans").collect()
+    assert all(len(r.spans) == 1 and r.spans[0].stop - r.spans[0].start >= 230 for r in found)
+    assert len(stored) == 3 and not any("digest" in columns for columns in stored)
