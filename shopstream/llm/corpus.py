@@ -12,6 +12,7 @@ import math
 import sys
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +52,7 @@ def chunk_count(df: DataFrame, text: str, bytes_per_chunk: int) -> int:
 def give_back_memory() -> None:
     """Return what this Python worker has freed to the system: Spark keeps workers for the stages that follow."""
     gc.collect()
+    pa.default_memory_pool().release_unused()  # Arrow keeps what its columns took
     if sys.platform == "linux":
         trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
         if trim is not None:

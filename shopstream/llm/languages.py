@@ -106,7 +106,7 @@ def learn_languages(docs: DataFrame, *, texts_per_language: int = 2_000, words_p
 class _SeenWords(dict):
     """Rows of scores for the words seen so far, as they stand in the text; row 0 is for no letters."""
 
-    def __init__(self, model: LanguageModel, most: int = 200_000):
+    def __init__(self, model: LanguageModel, most: int = 100_000):
         super().__init__()
         self.model, self.most = model, most
         self.scores = np.zeros((most + 1, len(model.languages)), np.float32)
