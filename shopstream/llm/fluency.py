@@ -61,6 +61,12 @@ def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), np.concatenate(([0], np.cumsum(np.concatenate(counts))))
 
 
+def different_keys(keys: np.ndarray) -> np.ndarray:
+    """The different keys in ascending order; sorting finds them many times faster than hashing does."""
+    keys = np.sort(keys)
+    return keys[np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]))]
+
+
 def pair_keys(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The key of each token with the one before it; 0 for a text's first token."""
     keys = np.zeros(len(tokens), np.uint64)
@@ -85,8 +91,12 @@ class Automaton:
     discount: float = 0.5
 
     def count(self, keys: np.ndarray) -> np.ndarray:
+        order = np.argsort(keys)  # keys in order are looked up next to each other
+        keys = keys[order]
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.counts[at], 0)
+        found = np.zeros(len(keys), np.int64)
+        found[order] = np.where(self.keys[at] == keys, self.counts[at], 0)
+        return found
 
     def traverse(self, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weight (log10) of every step through the texts, and each token's own count.
@@ -150,7 +160,7 @@ def _training_totals(docs: DataFrame, shards: int) -> tuple[int, int]:
 
     def merged(rows: pd.DataFrame) -> pd.DataFrame:
         keys, counts = _shard_rows(rows, shards)
-        return pd.DataFrame({"tokens": [int(sum(c.sum() for c in counts))], "different": [len(np.unique(np.concatenate(keys)))]})
+        return pd.DataFrame({"tokens": [int(sum(c.sum() for c in counts))], "different": [len(different_keys(np.concatenate(keys)))]})
 
     found = (docs.mapInArrow(distinct, SHARD_SCHEMA).groupBy("shard")
              .applyInPandas(merged, "tokens bigint, different bigint").agg(F.sum("tokens"), F.sum("different")).first())
@@ -161,7 +171,7 @@ def _chunk_tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     """Tokens, text starts, pairs, and the sorted different keys of both."""
     tokens, starts = word_keys(pa.array(texts, pa.large_string()))
     pairs = pair_keys(tokens, starts)
-    return tokens, starts, pairs, np.union1d(np.unique(tokens), np.unique(pairs))
+    return tokens, starts, pairs, different_keys(np.concatenate((tokens, pairs)))
 
 
 def score_texts(docs: DataFrame, learn_from: Column, *, failure: float = 0.9) -> DataFrame:
