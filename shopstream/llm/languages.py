@@ -12,11 +12,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstream.llm import corpus
+from shopstream.llm import corpus, encoding
 
 UNDETERMINED = "und"
 _LONGEST = 5
@@ -148,6 +148,30 @@ class _SeenWords(dict):
         return (total, known / len(words)) if lettered else None
 
 
+_FOUND = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("known", pa.float64())])
+
+
+def identified(batches: Iterator[pa.Array], model: LanguageModel) -> Iterator[pa.Array]:
+    """The columns of ``language_of`` for batches of texts, in a Python worker that keeps nothing of them afterwards."""
+    encoding.worker_encoder.cache_clear()  # tasks that encoded texts leave theirs in the worker
+    seen = _SeenWords(model)
+    for texts in batches:
+        found = []
+        for value in texts:
+            text = value.as_py()  # one at a time: as Python strings, a batch would be in memory twice
+            scored = seen.total(text) if text and model.languages else None
+            if scored is None:
+                found.append((UNDETERMINED, 0.0, 0.0))
+                continue
+            total, known = scored
+            share = np.exp(total - total.max())
+            best = int(share.argmax())
+            found.append((model.languages[best], float(share[best] / share.sum()), known))
+        yield pa.array(found, _FOUND)
+    seen = texts = value = text = found = None  # what is still held can't be given back
+    corpus.give_back_memory()
+
+
 def language_of(text: Column, model: LanguageModel) -> Column:
     """Struct of ``lang_pred``, ``score`` (the language's share of the likelihood, 0 to 1) and ``known`` (the
     share of the text's words that are known, or hold three letters in a row that are).
@@ -155,23 +179,9 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     A null text, a text without letters, or any text for a model that knows no language is
     ``und`` with score 0.
     """
-    @F.pandas_udf("lang_pred string, score double, known double")
-    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        seen = _SeenWords(model)
-        for texts in batches:
-            found = []
-            for text in texts:
-                scored = seen.total(text) if text and model.languages else None
-                if scored is None:
-                    found.append((UNDETERMINED, 0.0, 0.0))
-                    continue
-                total, known = scored
-                share = np.exp(total - total.max())
-                best = int(share.argmax())
-                found.append((model.languages[best], float(share[best] / share.sum()), known))
-            yield pd.DataFrame(found, columns=["lang_pred", "score", "known"])
-        del seen
-        corpus.give_back_memory()
+    @F.arrow_udf("lang_pred string, score double, known double")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from identified(batches, model)
 
     return identify.asNondeterministic()(text)  # else a filter on the result has it computed twice
 
