@@ -3,7 +3,8 @@
 import json
 
 from helpers import rows
-from shopstream.operators import changes
+from pyspark.sql import functions as F
+from shopstream.operators import changes, orders
 from shopstream.plans.changes import extract_order_inserts
 
 ENTRY = "struct<entry_type:string,schema_name:string,table_name:string,execute_ms:bigint,payload:string>"
@@ -74,3 +75,17 @@ def test_null_as_empty(spark):
     inserted = changes.explode_rows(changes.order_inserts(changes.decode_changes(subscribed)))
     got = {r["entry_index"]: json.loads(r["record"]) for r in rows(changes.after_image_records(inserted, True))}
     assert got[2] == {"id": "3", "note": ""}
+
+
+def test_repeated_and_missing_names(spark):
+    images = [None, [], image(a="1", b=None), image(a="1", b="2") + [{"name": None, "value": "x"}, None] + image(a=None, c="3"),
+              [{"name": None, "value": "x"}]]
+    df = spark.createDataFrame(list(enumerate(images)), "id int, image array<struct<name:string,value:string>>")
+    got = rows(df.select(F.to_json(changes.after_image_map(F.col("image"))).alias("record")).orderBy("id"))
+    assert [r["record"] for r in got] == [None, "{}", '{"a":"1","b":null}', '{"b":"2","a":null,"c":"3"}', "{}"]
+
+
+def test_current_orders_reads_each_image_once(spark):
+    decoded = changes.decode_changes(changes.row_entries(changes.change_entries(feed(spark))))
+    plan = orders.current_orders(decoded)._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("$.before"), plan.count("$.after")) == (1, 1)
