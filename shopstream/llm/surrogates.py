op2_replace_personal_data: try patterns only where they can start

Symptom: replacing personal data took 616 CPU seconds per GB of documents.
Evidence: per GB as run, 387 s were JVM CPU, nearly all in three scans that pick the texts to search by a regular expression, and 226 s Python CPU, mostly in the search, which tried twelve patterns at every character.
Fix: the search passes over white space and letters that no pattern but the email one starts with, and looks for emails only in texts with an @. The picking expression lists its characters instead of giving ranges, which Java looks up faster, and no longer backtracks through words. The same texts are picked and the same data is found.
Effect: at 0.6 GB of input CPU 818 -> 542 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 6298 -> 3327 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 18.14 GB, longest task 66 -> 34 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 470 -> 336 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -50,8 +50,8 @@ _NO_PERSON = ("The|This|That|These|Our|Their|His|Her|My|Der|Die|Das|Le|La|Les|El
 _NAME = r"(?:[A-Z]['’])?[^\W\d_a-zà-ÿа-я]\w*[^\W\d_]"
 _NEXT_NAME = rf"(?:-| (?:[A-ZА-Я]\. ?){{0,2}}(?:(?:van|von|de|del|der|den|la) ){{0,2}}){_NAME}"
 # What is looked for, the most specific first; the named group is the part that is replaced.
-_FINDER = re.compile("|".join((
-    r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
+_EMAIL = r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
+_ALL_OTHERS = "|".join((
     r"(?i:password|passwd|secret|token|api[_-]?key)\s{0,9}[=:]\s*[\"']?(?P<secret>[\w+/-]{8,})",
     r"\b(?P<access_key>AKIA[0-9A-Z]{16})\b",
     r"(?<![\w.])(?P<address>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)",
@@ -64,13 +64,18 @@ _FINDER = re.compile("|".join((
     rf"\b(?P<listed>(?:{'|'.join(_GENDERS)})(?:{_NEXT_NAME}){{1,2}})\b",
     rf"\b(?:{_INTRODUCTIONS}) (?P<introduced>{_NAME}(?:{_NEXT_NAME}){{0,2}})\b",
     rf"\b(?!(?:{_NO_PERSON})\b)(?P<speaking>{_NAME}(?:{_NEXT_NAME}){{1,2}})(?= (?:{_PERSONAL_VERBS})\b)",
-)))
+))
+# Most characters are white space or small letters that none of the others starts with: these are passed over at once.
+_OTHERS = rf"(?=[^b-hklnoqru-z\s])(?:{_ALL_OTHERS})"
+_FINDER, _FINDER_WITHOUT_EMAIL = re.compile(f"{_EMAIL}|{_OTHERS}"), re.compile(_OTHERS)
 _NAME_PART = re.compile(rf"\b{_NAME}")
 # Texts that can hold any of these; the others are passed on without a search.  The first character is
-# looked at before anything else, as this runs over every character of the corpus.
-_SUSPECT = (r"(?=[0-9@=:A-ZÀ-ÞЁА-Я])(?:[0-9@]|[=:](?<=(?i:password|passwd|secret|token|api[_-]?key)\s{0,9}[=:])"
+# looked at before anything else, as this runs over every character of the corpus.  Java looks up characters
+# that a class lists (up to ÿ) in one table, but compares with each range and with each class like \s in turn.
+_FIRST = "0123456789@=:" + "".join(map(chr, [*range(ord("A"), ord("Z") + 1), *range(ord("À"), ord("Þ") + 1)])) + "ЁА-Я"
+_SUSPECT = (rf"(?=[{_FIRST}])(?:[0123456789@]|[=:](?<=(?i:password|passwd|secret|token|api[_-]?key)\s{{0,9}}[=:])"
             rf"|(?<!\w)(?:{'|'.join([*TITLES, *_GENDERS])})(?!\w)|(?<=(?:{_INTRODUCTIONS}) )"
-            rf"|[^\s.,;:!?]+ (?:{_PERSONAL_VERBS})(?!\w))")
+            rf"|[^ \t\n\x0B\f\r.,;:!?]++ (?:{_PERSONAL_VERBS})(?!\w))")
 _PEOPLE = ("titled", "listed", "introduced", "speaking")
 
 
@@ -97,7 +102,7 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     Every part of a person's name is found wherever it stands in the text.
     """
     found = []
-    for match in _FINDER.finditer(text):
+    for match in (_FINDER if "@" in text else _FINDER_WITHOUT_EMAIL).finditer(text):
         kind = match.lastgroup
         if kind in _PEOPLE:
             found += [(*m.span(), _name_kind(m[0]), m[0]) for m in _NAME_PART.finditer(text, *match.span(kind))]
